@@ -88,8 +88,9 @@ def leaderboard_candidates(daily: DataFrame, good_bad: DataFrame,
                     F.col("count").alias("checkins"), "good_count", "bad_count"))
 
 
-LEADERBOARD_ORDER = [F.desc("checkins"), F.desc("good_count"), F.asc("bad_count"),
-                     F.asc("business_id")]
+def leaderboard_order() -> list:
+    """Check-ins desc, good count desc, bad count asc, business_id asc."""
+    return [F.desc("checkins"), F.desc("good_count"), F.asc("bad_count"), F.asc("business_id")]
 
 
 def rank_within(df: DataFrame, partition_cols: list[str], n: int | None,
@@ -100,7 +101,7 @@ def rank_within(df: DataFrame, partition_cols: list[str], n: int | None,
     ``n`` rows per group before the shuffle, so a hot group never reaches
     the final window whole.
     """
-    w = Window.partitionBy(*partition_cols).orderBy(*(order or LEADERBOARD_ORDER))
+    w = Window.partitionBy(*partition_cols).orderBy(*(order or leaderboard_order()))
     ranked = df.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= n) if n is not None else ranked
 

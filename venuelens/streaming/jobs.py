@@ -71,9 +71,6 @@ def replace_groups(table: KeyedTable, group_key: list[str], touched: DataFrame,
 
 # ------------------------------------------------------------------ reviews
 
-_REVIEW_ORDER = F.struct("date", "stars", "text")
-
-
 def stream_review_sentiment(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Good/bad counts per restaurant kept current while reviews stream in."""
     ensure_context_checkpoint_dir(spark)
@@ -90,7 +87,7 @@ def stream_review_sentiment(spark: SparkSession, data_dir: str, out: str | None
         incoming = loads.keep_latest_review(accepted).checkpoint(eager=True)
         if not incoming.take(1):
             return
-        merge_max(reviews, incoming, _REVIEW_ORDER)
+        merge_max(reviews, incoming, F.struct("date", "stars", "text"))
         touched = incoming.select("business_id").distinct().join(restaurants, "business_id", "left_semi")
         fresh = popularity.sentiment_counts(
             reviews.read().join(touched, "business_id", "left_semi"))
