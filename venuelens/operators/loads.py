@@ -81,6 +81,18 @@ def keep_latest_review(normalized: DataFrame) -> DataFrame:
             .select(*REVIEW_KEY, "w.stars", "w.text", "w.date"))
 
 
+def keep_latest_rating(normalized: DataFrame) -> DataFrame:
+    """The kept review's stars and date per key, without carrying the text.
+
+    The keyed load breaks ties on text only between rows with equal date and
+    stars, so the greatest (date, stars) gives exactly the kept review's stars
+    and date. Jobs that never read the text use this and shuffle no text.
+    """
+    best = F.max(F.struct("date", "stars")).alias("w")
+    return (normalized.groupBy(*REVIEW_KEY).agg(best)
+            .select(*REVIEW_KEY, "w.stars", "w.date"))
+
+
 def keep_latest_tip(normalized: DataFrame) -> DataFrame:
     """One tip per (business_id, user_id): latest date, then likes, then text."""
     best = F.max(F.struct("date", "likes", "text")).alias("w")
@@ -93,6 +105,11 @@ def load_reviews(reviews: DataFrame) -> DataFrame:
     return keep_latest_review(accepted_reviews(reviews))
 
 
+def load_review_ratings(reviews: DataFrame) -> DataFrame:
+    """The keyed review table's business_id, user_id, stars and date only."""
+    return keep_latest_rating(accepted_reviews(reviews).drop("review_id", "text"))
+
+
 def load_tips(tips: DataFrame) -> DataFrame:
     """The keyed tip table: business_id, user_id, text, likes, date."""
     return keep_latest_tip(accepted_tips(tips))

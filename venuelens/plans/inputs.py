@@ -31,6 +31,17 @@ class Inputs:
         """The keyed review table."""
         return loads.load_reviews(self.raw("reviews"))
 
+    @cached_property
+    def review_ratings(self) -> DataFrame:
+        """The keyed reviews without text (business_id, user_id, stars, date)."""
+        return loads.load_review_ratings(self.raw("reviews"))
+
+    @cached_property
+    def restaurant_ratings(self) -> DataFrame:
+        """Keyed restaurant reviews without text, for jobs that only count stars."""
+        return self.review_ratings.join(self.restaurants.select("business_id"), "business_id",
+                                        "left_semi")
+
     @cached_property
     def accepted_reviews(self) -> DataFrame:
         return loads.accepted_reviews(self.raw("reviews"))
@@ -53,7 +64,7 @@ class Inputs:
 
     @cached_property
     def sentiment(self) -> DataFrame:
-        return popularity.sentiment_counts(self.restaurant_reviews)
+        return popularity.sentiment_counts(self.restaurant_ratings)
 
     def good_bad(self, keep_one_sided: bool = False) -> DataFrame:
         return popularity.good_bad_reviews(self.sentiment, keep_one_sided)

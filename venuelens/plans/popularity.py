@@ -88,7 +88,7 @@ def distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
-    return popularity.sentiment_counts(Inputs(spark, data_dir).restaurant_reviews, threshold)
+    return popularity.sentiment_counts(Inputs(spark, data_dir).restaurant_ratings, threshold)
 
 
 def good_bad_reviews(spark: SparkSession, data_dir: str, keep_one_sided: bool = False,
@@ -205,12 +205,12 @@ def city_weekday_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return analytics.city_sentiment_summary(inp.restaurants, inp.restaurant_reviews)
+    return analytics.city_sentiment_summary(inp.restaurants, inp.restaurant_ratings)
 
 
 def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return analytics.category_popularity(inp.businesses, inp.reviews)
+    return analytics.category_popularity(inp.businesses, inp.review_ratings)
 
 
 def top_restaurants_per_city(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -220,12 +220,12 @@ def top_restaurants_per_city(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def business_star_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return analytics.business_star_drift(inp.businesses, inp.reviews)
+    return analytics.business_star_drift(inp.businesses, inp.review_ratings)
 
 
 def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return analytics.monthly_review_trend(inp.reviews, inp.restaurants)
+    return analytics.monthly_review_trend(inp.review_ratings, inp.restaurants)
 
 
 def tip_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +235,7 @@ def tip_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return analytics.reviewer_profiles(inp.raw("reviewers"), inp.reviews)
+    return analytics.reviewer_profiles(inp.raw("reviewers"), inp.review_ratings)
 
 
 def duplicate_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +253,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return analytics.restaurant_cards(inp.restaurants, inp.daily, inp.sentiment,
-                                      inp.restaurant_reviews, inp.tips)
+                                      inp.restaurant_ratings, inp.tips)
 
 
 def approx_distinct_reviewers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
