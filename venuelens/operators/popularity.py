@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions import city_key, is_restaurant, slot_day, slot_hour
+from venuelens.operators.indexing import global_row_number
 
 
 def restaurant_filter(businesses: DataFrame, category: str = "Restaurants",
@@ -71,12 +72,11 @@ def checkins_by_day(slots: DataFrame, restaurants: DataFrame) -> DataFrame:
 def busiest_days(daily: DataFrame) -> DataFrame:
     """Every restaurant-day ranked by count desc, business_id, day.
 
-    A global rank is one ordered sequence; Spark range-partitions the sort and
-    the window's single ordered partition is fed by it. The rank column is the
-    contract, so it cannot be avoided; the rows are narrow (four columns).
+    The rank comes from a distributed, range-partitioned sort with
+    per-partition offsets, not from a window over one partition.
     """
-    w = Window.orderBy(F.desc("count"), F.asc("business_id"), F.asc("day"))
-    return daily.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    order = [F.col("count").desc(), F.col("business_id").asc(), F.col("day").asc()]
+    return global_row_number(daily, order, "rank")
 
 
 def leaderboard_candidates(daily: DataFrame, good_bad: DataFrame,

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from venuelens.functions import city_key
 from venuelens.operators import analytics, loads, popularity
-from venuelens.operators.indexing import global_row_number
 from venuelens.plans.inputs import Inputs
 from venuelens.session import new_run_dir
 from venuelens.sources import KeyedTable, write_lines, write_parquet
@@ -124,9 +123,7 @@ def checkins_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = Inputs(spark, data_dir).daily
-    order = [F.col("count").desc(), F.col("business_id").asc(), F.col("day").asc()]
-    return global_row_number(daily, order, "rank").select(
+    return popularity.busiest_days(Inputs(spark, data_dir).daily).select(
         "business_id", "day", "city_key", "count", "rank")
 
 
