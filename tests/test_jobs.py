@@ -80,3 +80,25 @@ def test_prepare_features_split_is_complete_and_stable(spark, data_root):
     share = sum(r["split"] == "train" for r in rows) / len(rows)
     assert abs(share - 0.8) < 0.02
     assert all(len(f) == 100 for f in a.select("features").limit(50).toPandas()["features"])
+
+
+def test_stream_restart_after_failure_mid_batch(spark, data_root, monkeypatch):
+    folder = f"{data_root}/odd"
+    out = tempfile.mkdtemp(prefix="stream-restart-")
+    real = streaming.replace_groups
+    calls = {"n": 0}
+
+    def failing_once(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("simulated executor loss after the state write")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(streaming, "replace_groups", failing_once)
+    try:
+        streaming.stream_checkin_day_totals(spark, folder, out)
+    except Exception:
+        pass
+    got = sorted_rows(streaming.stream_checkin_day_totals(spark, folder, out).collect())
+    assert calls["n"] >= 2
+    assert got == sorted_rows(popularity.checkins_by_day(spark, folder).collect())
