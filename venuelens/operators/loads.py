@@ -4,7 +4,7 @@ Each ``*_checked`` function adds a ``reason`` column naming the first failing
 check (null when the row is accepted). The ``load_*`` functions keep one row
 per key. Keys are settled with a grouped ``max`` over an ordering struct rather
 than a window, so the work is a partial (map-side) aggregate followed by one
-shuffle on the key, and no sort of the whole table is needed.
+shuffle on the key; rows are only sorted within partitions by the aggregate.
 """
 
 from __future__ import annotations
