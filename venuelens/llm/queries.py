@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import exact_dedup, packing, token_counts
+from venuelens.llm import exact_dedup, packing, simhash, token_counts
 from venuelens.llm.words import read_corpus
 
 
@@ -31,3 +31,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(read_corpus(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint and near-duplicate group of every document."""
+    return simhash.near_copy_groups(read_corpus(spark, folder, "documents"), shingle=3, radius=3)
