@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import exact_dedup, packing, simhash, token_counts
+from venuelens.llm import decontamination, exact_dedup, packing, simhash, token_counts
 from venuelens.llm.words import read_corpus
 
 
@@ -36,3 +36,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     return simhash.near_copy_groups(read_corpus(spark, folder, "documents"), shingle=3, radius=3)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items, 13 words at a time."""
+    found = decontamination.contamination(read_corpus(spark, folder, "documents"),
+                                          read_corpus(spark, folder, "benchmark"), size=13, percent=5)
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
