@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import decontamination, exact_dedup, packing, simhash, token_counts
+from venuelens.llm import (decontamination, exact_dedup, html_text, packing, quality, repeats, simhash, token_counts,
+                           token_matrices)
 from venuelens.llm.words import read_corpus
 
 
@@ -44,3 +45,27 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                                           read_corpus(spark, folder, "benchmark"), size=13, percent=5)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every crawled page."""
+    pages = read_corpus(spark, folder, "pages")
+    texts = html_text.extract_text(pages)
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed matrices of token ids."""
+    return token_matrices.token_matrices(
+        read_corpus(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=49407)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, and whether it is good enough to keep."""
+    return quality.quality_scores(read_corpus(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages that occur elsewhere too."""
+    kept = repeats.drop_repeats(read_corpus(spark, folder, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
