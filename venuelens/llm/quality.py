@@ -23,19 +23,21 @@ from pyspark.sql import functions as F
 from venuelens.llm.encoding import texts_of
 
 BUCKETS = 4096
-#: For each labeller what it measures, up to where that is good and from where bad.
+#: For each labeller what it measures, up to where that is good and from where bad. They
+#: overlap: every fault shows in two measures or more, which is how accuracies can be told.
 LABELLERS = [
-    ("symbols per character", 0.06, 0.12),
+    ("symbols per character", 0.05, 0.09),
     ("capitals per character", 0.12, 0.30),
     ("words equal to the one before", 0.05, 0.20),
-    ("words without letters or digits", 0.03, 0.15),
+    ("words of a single symbol", 0.03, 0.15),
+    ("words ending in two symbols", 0.03, 0.15),
     ("repeated words among 100", 0.65, 0.80),
-    ("characters per word", 14.0, 25.0),
 ]
 #: Shares of fewer words than this say nothing.
 FEWEST_WORDS = 10
-_LETTERS = string.ascii_letters.encode() + bytes(range(128, 256))
-_PLAIN = _LETTERS + string.digits.encode() + string.whitespace.encode()
+_CAPITALS = string.ascii_uppercase.encode()
+_PLAIN = string.ascii_letters.encode() + string.digits.encode() + string.whitespace.encode() + bytes(range(128, 256))
+_SYMBOLS = bytes(32 if c in string.whitespace.encode() else c if c in _PLAIN else ord("#") for c in range(256))
 #: Bytes by class: lower case, capital, digit, space, line feed, beyond ASCII; each symbol is its own.
 _CLASS = np.arange(256, dtype=np.int64)
 for _members, _name in ((string.ascii_lowercase, "a"), (string.ascii_uppercase, "A"), (string.digits, "0"), ("\t\r\v\f", " ")):
@@ -50,15 +52,13 @@ def measures(text: str) -> list[float]:
     if len(words) < FEWEST_WORDS:
         return [0.0] * len(LABELLERS)
     repeated = [1 - len(set(part)) / len(part) for k in range(0, len(words), 100) if len(part := words[k:k + 100]) >= 50]
-    joined = b" ".join(words)
-    bare = joined.translate(None, _PLAIN.replace(b" ", b"")).split()
-    lone = sum(map(words.count, set(bare) & set(words))) if bare else 0
+    line = b" %b " % b" ".join(words).translate(_SYMBOLS)
     return [len(raw.translate(None, _PLAIN)) / len(raw),
-            (len(raw) - len(raw.translate(None, string.ascii_uppercase.encode()))) / len(raw),
+            (len(raw) - len(raw.translate(None, _CAPITALS))) / len(raw),
             sum(map(eq, words, words[1:])) / len(words),
-            lone / len(words),
-            sum(repeated) / len(repeated) if repeated else 0.0,
-            len(joined) / len(words)]
+            line.count(b" # ") / len(words),
+            line.count(b"## ") / len(words),
+            sum(repeated) / len(repeated) if repeated else 0.0]
 
 
 def votes(text: str) -> str:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import (decontamination, exact_dedup, html_text, packing, quality, repeats, simhash, token_counts,
-                           token_matrices)
+from venuelens.llm import (decontamination, exact_dedup, html_text, language_model, packing, quality, repeats, simhash,
+                           token_counts, token_matrices)
 from venuelens.llm.words import read_corpus
 
 
@@ -69,3 +69,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without passages that occur elsewhere too."""
     kept = repeats.drop_repeats(read_corpus(spark, folder, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is by a model of the others; a fifth is held out."""
+    docs = read_corpus(spark, folder, "documents")
+    return language_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
