@@ -15,6 +15,8 @@ the word before, the word before that, and the classes of both.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import chain
+from operator import eq
 from zlib import crc32
 
 import numpy as np
@@ -70,10 +72,10 @@ class Batch:
         code = np.zeros(sizes.sum(), np.int64)
         word = np.ones(len(code), bool)
         word[self.last] = False
-        code[word] = np.fromiter((codes[w] for t in texts for w in t), np.int64, len(code) - len(texts))
+        code[word] = np.fromiter(map(codes.__getitem__, chain.from_iterable(texts)), np.int64, len(code) - len(texts))
         self.rank = code >> 6
         own = code & 63
-        again = np.fromiter((a == b for t in texts for a, b in zip(t, [None, *t])), bool, len(code) - len(texts))
+        again = np.fromiter(chain.from_iterable(map(eq, t, chain((None,), t)) for t in texts), bool, len(code) - len(texts))
         self.klass = own.copy()
         self.klass[np.flatnonzero(word)[again]] = _AGAIN
         self.word = word
@@ -93,22 +95,42 @@ class Batch:
         return out
 
 
-def _log_softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    z = weights[features[0]] + weights[features[1]] + weights[features[2]] + weights[-1]
-    z -= z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """For each token and class the sum of the features' weights, bounded so that its exponential is finite."""
+    z = weights.take(features[0], axis=0)
+    for row in features[1:]:
+        z += weights.take(row, axis=0)
+    z += weights[-1]
+    return np.minimum(z, 60, out=z)
+
+
+def log_probability(weights: np.ndarray, features: np.ndarray, klass: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of each token's class."""
+    z = _scores(weights, features)
+    own = z[np.arange(len(klass)), klass]
+    return own - np.log(np.einsum("ij->i", np.exp(z, out=z)))
+
+
+def _sums(values: np.ndarray, start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Sums over runs of ``n`` rows from ``start``; faster than ``reduceat`` for rows of this width."""
+    out = values.take(start, axis=0)
+    for k in np.flatnonzero(n > 1).tolist():
+        np.add.reduce(values[start[k]:start[k] + n[k]], axis=0, out=out[k])
+    return out
 
 
 def gradient_step(weights: np.ndarray, seen: np.ndarray, steps: np.ndarray, features: np.ndarray, klass: np.ndarray) -> None:
     """Move the weights of the features that occur towards the classes that followed them."""
-    error = -np.exp(_log_softmax(weights, features))
+    error = _scores(weights, features)
+    np.exp(error, out=error)
+    error /= -np.einsum("ij->i", error)[:, None]
     error[np.arange(len(klass)), klass] += 1
     for row in features:
         order = np.argsort(row, kind="stable")
         rows, start, n = np.unique(row[order], return_index=True, return_counts=True)
         steps[rows] += 1
         rate = 2.0 / (np.sqrt(steps[rows]) * (n + 4))
-        weights[rows] += np.add.reduceat(error[order], start) * rate[:, None].astype(np.float32)
+        weights[rows] += _sums(error.take(order, axis=0), start, n) * rate[:, None].astype(np.float32)
         seen[rows] += n
     steps[-1] += 1
     weights[-1] += error.mean(axis=0) * 2.0 / np.sqrt(steps[-1])
@@ -152,6 +174,23 @@ def _count(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
 
 
+def _frequent(counts: DataFrame) -> list:
+    """The rows of the commonest words, most frequent first and at most ``FREQUENT``.
+
+    Counts are put into classes of nearly equal numbers, a few hundred in all, and as
+    many classes taken from the top as fit.
+    """
+    words = counts.where("word is not null").withColumn("size", F.floor(16 * F.log2("n")))
+    cut, total = None, 0
+    for r in words.groupBy("size").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("size")).collect():
+        total += r.words
+        if total > FREQUENT:
+            break
+        cut = r["size"]
+    found = words.where(F.col("size") >= cut).collect() if cut is not None else []
+    return sorted(found, key=lambda r: (-r.n, bytes(r.word)))
+
+
 def _train(texts: DataFrame, frequent) -> np.ndarray:
     """The class model's weights, averaged over tasks."""
 
@@ -209,7 +248,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         share[r["class"]] = np.log10(r.n + 0.5 * (r.kinds + 1))
     share[[_END, _AGAIN]] = 0.0
     even = float(np.log10(n_all + 0.5 * (kinds + 1)))
-    common = counts.where("word is not null").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    common = _frequent(counts)
     frequent = context.broadcast([bytes(r.word) for r in common])
     known = context.broadcast(np.log10(np.array([0.5, *(r.n + 0.5 for r in common)])))
     weights = context.broadcast(_train(training, frequent))
@@ -222,8 +261,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 texts = [t for _, _, t in some]
                 batch = Batch(texts, codes)
                 fit = np.concatenate([
-                    np.take_along_axis(_log_softmax(weights.value, batch.features[:, at:at + _TOKENS_AT_ONCE]),
-                                       batch.klass[at:at + _TOKENS_AT_ONCE, None], 1)[:, 0]
+                    log_probability(weights.value, batch.features[:, at:at + _TOKENS_AT_ONCE], batch.klass[at:at + _TOKENS_AT_ONCE])
                     for at in range(0, len(batch.klass), _TOKENS_AT_ONCE)]).astype(np.float64) / np.log(10)
                 count = np.where(batch.rank > 0, known.value[batch.rank], 0.0)
                 fresh = batch.word & (batch.klass != _AGAIN)
