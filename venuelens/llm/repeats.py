@@ -27,7 +27,7 @@ from venuelens.llm.encoding import texts_of
 from venuelens.llm.words import stored
 
 #: Bytes of text in a block, unless one document has more.
-_BLOCK = 16_000_000
+_BLOCK = 8_000_000
 #: Names that one task compares at a time, on average.
 _NAMES_AT_ONCE = 4_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
