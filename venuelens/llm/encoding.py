@@ -18,10 +18,10 @@ import functools
 import json
 import os
 import re
+import struct
+import unicodedata
 from collections.abc import Iterable
 
-import numpy as np
-
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 _SPACE_BEFORE_VISIBLE = re.compile(r" (?=\S)")
 #: Pieces beyond this many characters are encoded but not remembered.
@@ -45,6 +45,14 @@ def _kind(spec: dict) -> str:
     return "whole"
 
 
+_SYMBOLS = b".,;:!?%#&*$)]"
+
+
+def _plain(word: str) -> bool:
+    """Whether the word is letters that preparing it for the tokenizer would not change."""
+    return word.isalpha() and (word.isascii() or unicodedata.is_normalized("NFC", word)) and word == word.lower()
+
+
 class PieceEncoder:
     """Encodes texts piece by piece; one per worker and tokenizer.
 
@@ -60,6 +68,11 @@ class PieceEncoder:
         parsed = json.loads(spec)
         self.kind = _kind(parsed)
         self.special = [t["content"] for t in parsed.get("added_tokens") or []]
+        self.lowers = {"type": "Lowercase"} in (parsed.get("normalizer") or {}).get("normalizers", [])
+        if self.kind == "space_free":
+            # A run of lower-case letters is one token to split, so it needs no preparation.
+            bare = {**parsed, "normalizer": None, "pre_tokenizer": parsed["pre_tokenizer"]["pretokenizers"][-1]}
+            self.letters_only = Tokenizer.from_str(json.dumps(bare))
         self.lengths_only, self.most = lengths_only, most
         self.given: dict | None = None
         self.frequent: dict = {}
@@ -72,18 +85,20 @@ class PieceEncoder:
             self.frequent = {p.decode() if self.kind == "space_led" else p: n for p, n in table.items()}
             self.known = dict(self.frequent)
 
-    def _encode(self, pieces: list[str]) -> list:
-        found = self.library.encode_batch_fast(pieces, add_special_tokens=False)
+    def _encode(self, pieces: list[str], library=None) -> list:
+        found = (library or self.library).encode_batch_fast(pieces, add_special_tokens=False)
         if self.lengths_only:
             return [len(e.ids) for e in found]
-        return [np.asarray(e.ids, "<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
 
     def pieces(self, text: str) -> tuple[str, list]:
         """What comes before the first cut, and the pieces behind each cut."""
+        if self.kind == "space_free":
+            raw = text.encode("utf-8", "surrogatepass")
+            raw = raw.lower() if self.lowers else raw
+            return (text, []) if any(s.encode() in raw for s in self.special) else ("", raw.split())
         if self.kind == "whole" or any(s in text for s in self.special):
             return text, []
-        if self.kind == "space_free":
-            return "", text.encode("utf-8", "surrogatepass").split()
         cut = _SPACE_BEFORE_VISIBLE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
         return cut[0], cut[1:]
 
@@ -95,12 +110,40 @@ class PieceEncoder:
             pass
         if len(self.known) > self.most:
             self.known = dict(self.frequent)
-        new = [p for p in set(pieces) if p not in self.known]
-        texts = [" " + p for p in new] if self.kind == "space_led" else [p.decode("utf-8") for p in new]
-        values = dict(zip(new, self._encode(texts)))
-        self.known.update((p, v) for p, v in values.items() if len(p) <= LONGEST_CACHED)
-        known = self.known
-        return [known[p] if p in known else values[p] for p in pieces]
+        known, new = self.known, list(set(pieces).difference(self.known))
+        if self.kind == "space_led":
+            known.update(zip(new, self._encode([" " + p for p in new])))
+        else:
+            new += self._learn_words(new)
+        found = list(map(known.__getitem__, pieces))
+        for p in new:
+            if len(p) > LONGEST_CACHED:
+                known.pop(p, None)
+        return found
+
+    def _learn_words(self, pieces: list[bytes]) -> list[bytes]:
+        """Remember pieces without white space, encoding the symbols at a word's end apart from it.
+
+        Returns the parts that are now remembered too.
+        """
+        known, cut, letters, others = self.known, [], {}, {}
+        for piece in pieces:
+            word = piece.rstrip(_SYMBOLS)
+            text = word.decode("utf-8", "replace")
+            if word != piece and b"'" not in piece and text[-1:].isalnum():
+                end = piece[len(word):]
+                cut.append((piece, word, end))
+                if end not in known:
+                    others[end] = end.decode()
+            elif word != piece:
+                word, text = piece, piece.decode("utf-8", "replace")
+            if word not in known:
+                (letters if self.lowers and _plain(text) else others)[word] = text
+        known.update(zip(letters, self._encode(list(letters.values()), self.letters_only)))
+        known.update(zip(others, self._encode(list(others.values()))))
+        for piece, word, end in cut:
+            known[piece] = known[word] + known[end]
+        return [*letters, *others]
 
     def count(self, text: str) -> int:
         first, rest = self.pieces(text)
