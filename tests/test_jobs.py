@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.conftest import sorted_rows
-from venuelens.plans import popularity, training
+from venuelens.plans import ingest, popularity, training
 from venuelens.streaming import jobs as streaming
 
 
@@ -102,3 +102,32 @@ def test_stream_restart_after_failure_mid_batch(spark, data_root, monkeypatch):
     got = sorted_rows(streaming.stream_checkin_day_totals(spark, folder, out).collect())
     assert calls["n"] >= 2
     assert got == sorted_rows(popularity.checkins_by_day(spark, folder).collect())
+
+
+def test_feed_upsert_run_again_changes_no_table(spark, data_root, tmp_path):
+    root = str(tmp_path / "tables")
+
+    def tables():
+        return {name: sorted_rows(table.read().collect()) for name, table in ingest.open_tables(spark, root).items()}
+
+    first = ingest.ingest_feed_upsert(spark, f"{data_root}/odd", root).collect()
+    before = tables()
+    again = ingest.ingest_feed_upsert(spark, f"{data_root}/odd", root).collect()
+    assert tables() == before
+    assert any(r["outcome"] == "inserted" for r in first)
+    assert not {r["outcome"] for r in again} & {"inserted", "updated"}
+
+
+def test_post_stream_continues_with_its_saved_model(spark, data_root, tmp_path):
+    root = str(tmp_path / "posts")
+    first = sorted_rows(streaming.stream_post_ratings(spark, f"{data_root}/odd", root).collect())
+    assert first and sorted_rows(streaming.stream_post_ratings(spark, f"{data_root}/odd", root).collect()) == first
+
+
+def test_sentiment_is_counted_before_the_shuffle_by_business(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = popularity.sentiment_counts(spark, f"{data_root}/odd")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("SortMergeJoin") < plan.index("hashpartitioning(business_id") < plan.index("partial_count")

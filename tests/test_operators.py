@@ -6,6 +6,7 @@ Business names, ids and texts below are made up for the tests.
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from venuelens.functions import (city_key, clean_text, parse_ymd, post_mention, post_review_text,
                                  round_stars, slot_day, slot_hour, strip_newlines, tokens,
                                  trim_space)
-from venuelens.operators import features, loads, matching, popularity
+from venuelens.operators import factorization, features, loads, matching, popularity
 from venuelens.operators.classifier import RatingModel, fit_rating_model
 from venuelens.operators.indexing import dense_index, global_row_number
 from venuelens.operators.stemming import porter_stem, stem_tokens
@@ -194,7 +195,7 @@ def test_libsvm_line_round_trip(spark):
 
 def test_porter_stemmer_examples():
     pairs = {"running": "run", "ponies": "poni", "caresses": "caress", "agreed": "agre",
-             "generalizations": "gener", "oscillators": "oscil", "sky": "sky", "is": "is"}
+             "generalizations": "gener", "oscillators": "oscil", "sky": "sky", "is": "i", "us": "u", "y" * 1500: "y" * 1499 + "i"}
     assert {w: porter_stem(w) for w in pairs} == pairs
 
 
@@ -233,3 +234,27 @@ def test_feed_line_classification(spark):
                    4: ("rejected", "bad_date"), 5: ("rejected", "bad_number"),
                    6: ("rejected", "malformed_json"), 7: ("rejected", "malformed_json"),
                    8: ("rejected", "missing_checkin_info"), 9: ("skipped", "other_type")}
+
+
+def test_feed_numbers_out_of_range_are_rejected(spark):
+    # Made-up lines whose numbers no column can hold.
+    lines = ['{"type": "tip", "business_id": "b", "user_id": "u", "text": "t", "likes": "NaN", "date": "2016-01-01"}',
+             '{"type": "checkin", "business_id": "b", "checkin_info": {"1-1": 1e300}}',
+             '{"type": "business", "business_id": "b", "review_count": 99999999999}']
+    parsed = feedlib.parse_feed(spark.createDataFrame(list(enumerate(lines)), "feed_id bigint, line string")
+                                .withColumn("batch", F.lit(1)))
+    assert {(r["status"], r["reason"]) for r in parsed.collect()} == {("rejected", "bad_number")}
+    for name in feedlib.RECORD_TYPES:
+        assert feedlib.normalized(parsed, name).collect() == []
+
+
+@pytest.mark.parametrize("block", [4096, 3])
+def test_top_n_settles_ties_at_the_cut_by_item(spark, block):
+    factors = [(k, [1.0, 2.0]) for k in range(1, 9)]
+    schema = "id int, features array<float>"
+    model = SimpleNamespace(userFactors=spark.createDataFrame([(5, [1.0, 1.0]), (6, [0.0, 1.0])], schema),
+                            itemFactors=spark.createDataFrame([*factors[::-1], (9, [2.0, 2.0])], schema))
+    wanted = spark.createDataFrame([(5,), (77,)], "user int")
+    got = [tuple(r) for r in factorization.top_n(model, 3, wanted, block).orderBy("rank").collect()]
+    assert got == [(5, 1, 9, 4.0), (5, 2, 1, 3.0), (5, 3, 2, 3.0)]
+    assert factorization.top_n(model, 3, None, block).count() == 6

@@ -2,14 +2,15 @@
 
 Factorization is ``pyspark.ml``'s block ALS: ratings are shuffled once into
 user and item blocks and every iteration exchanges factor blocks, never the
-ratings. Top-n scoring uses ALS's blocked recommendation, which keeps a
-bounded top-n heap per user inside each block pair.
+ratings.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions import round_stars
@@ -74,15 +75,37 @@ def score_split(model: ALSModel, rows: DataFrame, mean_rating: float) -> DataFra
         F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean_rating), 2))).alias("baseline_rmse"))
 
 
-def top_n(model: ALSModel, n: int, users: DataFrame | None = None) -> DataFrame:
-    """user, rank, item, score: each user's n best items, ties to the smaller item."""
-    recs = model.recommendForAllUsers(n) if users is None else \
-        model.recommendForUserSubset(users.select(F.col("user")), n)
-    ordered = F.array_sort(F.transform("recommendations", lambda r: F.struct(
-        (-r["rating"]).alias("neg"), r["item"].alias("item"), r["rating"].alias("score"))))
-    return (recs.select("user", F.posexplode(ordered).alias("pos", "r"))
-            .select("user", (F.col("pos") + 1).cast("int").alias("rank"),
-                    F.col("r.item").alias("item"), F.col("r.score").alias("score")))
+def top_n(model: ALSModel, n: int, users: DataFrame | None = None, block: int = 4096) -> DataFrame:
+    """user, rank, item, score: each user's n best items, ties to the smaller item.
+
+    Users and items meet in blocks, and each pair of blocks passes on n items per
+    user at most. Equal scores at the cut are settled there too, which ALS's own
+    recommendation leaves to chance.
+    """
+    wanted = model.userFactors if users is None else model.userFactors.join(
+        users.select(F.col("user").alias("id")).distinct(), "id", "left_semi")
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return (side.groupBy(F.floor(F.col("id") / block).alias("block"))
+                .agg(F.sort_array(F.collect_list(F.struct("id", "features"))).alias(name)).select(name))
+
+    def best(batches):
+        for batch in batches:
+            for many, goods in zip(batch["users"], batch["items"]):
+                items = np.array([g["id"] for g in goods], np.int32)
+                factors = np.array([g["features"] for g in goods], np.float32).T
+                for person in many:
+                    score = np.zeros(len(items), np.float32)
+                    for weight, factor in zip(np.asarray(person["features"], np.float32), factors):
+                        score += weight * factor
+                    top = np.lexsort((items, -score))[:n]
+                    yield pd.DataFrame({"user": np.int32(person["id"]), "item": items[top], "score": score[top]})
+
+    scored = blocks(wanted, "users").crossJoin(blocks(model.itemFactors, "items")).mapInPandas(
+        best, "user int, item int, score float")
+    order = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("user", "rank", "item", "score"))
 
 
 def dot(a, b):

@@ -1,14 +1,13 @@
 """Porter (1980) stemming of review tokens as a corpus job.
 
-Tokens are exploded with their positions, each distinct word is stemmed once
-by an Arrow-batched pandas UDF, the stems are joined back and each review's
-list is rebuilt in token order. The Python work is proportional to the
-vocabulary, not to the token count, and a word stems the same everywhere.
+Each review's token list is stemmed in place by an Arrow-batched pandas UDF, so
+no token is shuffled. A worker remembers the stems of a bounded number of words.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -22,28 +21,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _VOWELS = frozenset("aeiou")
 
 
+def _vowels(word: str) -> list[bool]:
+    """Which letters are vowels; a ``y`` is one after a consonant."""
+    found: list[bool] = []
+    for letter in word:
+        found.append(letter in _VOWELS or (letter == "y" and bool(found) and not found[-1]))
+    return found
+
+
 def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    return not _vowels(word)[i]
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]."""
-    m, prev_vowel = 0, False
-    for i in range(len(stem)):
-        vowel = not _is_consonant(stem, i)
-        if prev_vowel and not vowel:
-            m += 1
-        prev_vowel = vowel
-    return m
+    vowels = _vowels(stem)
+    return sum(a and not b for a, b in zip(vowels, vowels[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return any(_vowels(stem))
 
 
 def _double_consonant(word: str) -> bool:
@@ -82,9 +79,7 @@ _STEP4 = ["al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "men
 
 
 def porter_stem(word: str) -> str:
-    """Stem one lower-case word; words of one or two letters are left alone."""
-    if len(word) <= 2:
-        return word
+    """Stem one lower-case word."""
     w = word
     # Step 1a
     if w.endswith("sses"):
@@ -136,21 +131,21 @@ def porter_stem(word: str) -> str:
     return w
 
 
-@F.pandas_udf(T.StringType())
-def _stem_udf(words: pd.Series) -> pd.Series:
-    return words.map(porter_stem)
+#: Words whose stems a task remembers at a time.
+_REMEMBERED = 200_000
+
+
+def _stem_lists(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    stems: dict[str, str] = {}
+    for lists in batches:
+        if len(stems) > _REMEMBERED:
+            stems.clear()
+        for word in {w for words in lists if words is not None for w in words}.difference(stems):
+            stems[word] = porter_stem(word)
+        yield lists.map(lambda words: None if words is None else [stems[w] for w in words])
 
 
 def stem_tokens(token_table: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Replace each token by its stem, keeping order, repeats and list length."""
-    key = key or ["business_id", "user_id"]
-    exploded = token_table.select(*key, F.posexplode("tokens").alias("pos", "word"))
-    vocab = exploded.select("word").distinct()
-    stems = vocab.select("word", _stem_udf("word").alias("stem"))
-    joined = exploded.join(stems, "word")
-    regrouped = joined.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("_s"))
-    rebuilt = regrouped.select(*key, F.transform("_s", lambda s: s["stem"]).alias("stems"))
-    empty = (token_table.where(F.size("tokens") == 0)
-             .select(*key, F.array().cast("array<string>").alias("stems")))
-    return rebuilt.unionByName(empty)
+    stems = F.pandas_udf(_stem_lists, T.ArrayType(T.StringType()))
+    return token_table.select(*(key or ["business_id", "user_id"]), stems("tokens").alias("stems"))

@@ -64,7 +64,13 @@ class Inputs:
 
     @cached_property
     def sentiment(self) -> DataFrame:
-        return popularity.sentiment_counts(self.restaurant_ratings)
+        return self.sentiment_at()
+
+    def sentiment_at(self, threshold: float = 3.0) -> DataFrame:
+        """Good and bad counts, taken before the join so that a hot business sends one row per task."""
+        # An inner join, as the optimizer would move a semi join below the counting.
+        return popularity.sentiment_counts(self.review_ratings, threshold).join(
+            self.restaurants.select("business_id").distinct(), "business_id")
 
     def good_bad(self, keep_one_sided: bool = False) -> DataFrame:
         return popularity.good_bad_reviews(self.sentiment, keep_one_sided)

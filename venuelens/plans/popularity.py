@@ -87,7 +87,7 @@ def distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
-    return popularity.sentiment_counts(Inputs(spark, data_dir).restaurant_ratings, threshold)
+    return Inputs(spark, data_dir).sentiment_at(threshold)
 
 
 def good_bad_reviews(spark: SparkSession, data_dir: str, keep_one_sided: bool = False,

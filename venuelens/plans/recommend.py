@@ -35,6 +35,7 @@ class Recommender:
         self.root = out or new_run_dir(spark, "recommender")
         self.seed, self.grid = seed, (list(ranks), list(regs), list(iterations))
         self.inp = Inputs(spark, data_dir)
+        self.scored: set[int] = set()
 
     # ------------------------------------------------------------ posts
     @cached_property
@@ -67,7 +68,7 @@ class Recommender:
     @cached_property
     def users(self) -> DataFrame:
         posters = self.parsed_posts.where((F.col("status") == "ok") & F.col("user_id").isNotNull())
-        ids = self.inp.restaurant_reviews.select("user_id").unionByName(posters.select("user_id"))
+        ids = self.inp.restaurant_ratings.select("user_id").unionByName(posters.select("user_id"))
         return dense_index(ids, "user_id")
 
     def dense_ids(self) -> DataFrame:
@@ -84,7 +85,7 @@ class Recommender:
     # ----------------------------------------------------------- ratings
     @cached_property
     def review_ratings(self) -> DataFrame:
-        return fz.encode_ratings(self.inp.restaurant_reviews, self.items, self.users)
+        return fz.encode_ratings(self.inp.restaurant_ratings, self.items, self.users)
 
     @cached_property
     def matrix(self) -> DataFrame:
@@ -166,9 +167,13 @@ class Recommender:
                             .otherwise(F.col("user"))))
 
     def candidates(self, n: int = CANDIDATES) -> DataFrame:
-        """Top-n items of each requesting user who has factors."""
-        users = self.request_users().where(F.col("user").isNotNull()).select("user").distinct()
-        return fz.top_n(self.model, n, users)
+        """Top-n items of each requesting user who has factors, scored once and stored."""
+        path = f"{self.root}/candidates_{n}"
+        if n not in self.scored:
+            users = self.request_users().where(F.col("user").isNotNull()).select("user").distinct()
+            write_parquet(fz.top_n(self.model, n, users), path)
+            self.scored.add(n)
+        return self.spark.read.parquet(path)
 
     def recommendation_list(self, n: int = CANDIDATES) -> DataFrame:
         ids = (self.request_users().where(F.col("user").isNotNull())

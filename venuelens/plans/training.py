@@ -10,6 +10,7 @@ text.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -22,6 +23,7 @@ from venuelens.operators.stemming import stem_tokens as stem_token_table
 from venuelens.plans.inputs import Inputs
 from venuelens.session import new_run_dir
 from venuelens.sources import write_lines, write_parquet
+from venuelens.sources.storage import list_dirs, path_exists
 
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
@@ -80,8 +82,17 @@ def train_and_save(spark: SparkSession, art: FeatureArtifacts) -> RatingModel:
 
 
 def trained_artifacts(spark: SparkSession, data_dir: str, root: str | None = None) -> FeatureArtifacts:
-    """Features and a saved rating model in ``root`` (a fresh folder by default)."""
-    art = build_features(spark, data_dir, root or new_run_dir(spark, "rating_model"))
+    """Features and a saved rating model below ``root`` (a fresh folder by default).
+
+    A finished model found there is used again. Each attempt has a folder of its own,
+    and saving the labels completes it, so what a stopped run left behind is passed over.
+    """
+    root = root or new_run_dir(spark, "rating_model")
+    for attempt in sorted(list_dirs(spark, root)):
+        art = FeatureArtifacts(f"{root}/{attempt}")
+        if path_exists(spark, f"{art.model}/labels/_SUCCESS"):
+            return art
+    art = build_features(spark, data_dir, f"{root}/{uuid.uuid4().hex[:12]}")
     train_and_save(spark, art)
     return art
 
