@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import string
+import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,5 +34,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Give this library to the session's Python workers, as ``--py-files`` would."""
+    package, application = Path(__file__).parents[1], spark.sparkContext.applicationId
+    if application not in _shipped and package.is_dir():
+        archive = Path(tempfile.mkdtemp(prefix=f"{package.name}-"), f"{package.name}.zip")
+        with zipfile.ZipFile(archive, "w") as out:
+            for source in sorted(package.rglob("*.py")):
+                out.write(source, source.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(archive))
+        _shipped.add(application)
+
+
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of the corpus; workers that read it have this library at hand."""
+    ship_library(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
