@@ -184,8 +184,9 @@ class Recommender:
                 .select("user_id", "rank", "business_id", "name", "score"))
         line = F.concat_ws("\t", F.coalesce("user_id", F.lit("")), F.col("rank").cast("string"),
                            "business_id", "name", F.col("score").cast("string"))
-        write_lines(recs.withColumn("line", line), "line", f"{self.root}/recommendation_list",
-                    order_by=["user_id", "rank"], single_file=True)
+        # A user's list stands whole in one of the files, in rank order.
+        lists = recs.withColumn("line", line).repartition("user_id").sortWithinPartitions("user_id", "rank")
+        write_lines(lists, "line", f"{self.root}/recommendation_list")
         return recs
 
     def recommend_for_requests(self, n: int = CANDIDATES, shown: int = SHOWN) -> DataFrame:
