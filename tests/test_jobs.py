@@ -131,3 +131,35 @@ def test_sentiment_is_counted_before_the_shuffle_by_business(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.index("SortMergeJoin") < plan.index("hashpartitioning(business_id") < plan.index("partial_count")
+
+
+def test_compaction_keeps_tables_and_removes_replaced_folders(spark, data_root, tmp_path):
+    root = str(tmp_path / "tables")
+    got = {r["table_name"]: r["rows_stored"] for r in
+           ingest.compact_keyed_tables(spark, f"{data_root}/odd", root).collect()}
+    other = str(tmp_path / "upserted")
+    ingest.ingest_feed_upsert(spark, f"{data_root}/odd", other)
+    compacted, upserted = ingest.open_tables(spark, root), ingest.open_tables(spark, other)
+    for name, table in compacted.items():
+        rows = sorted_rows(table.read().drop("_batch").collect())
+        assert rows == sorted_rows(upserted[name].read().collect())
+        assert got[name] == len(rows)
+        assert len(list((tmp_path / "tables" / name).iterdir())) == 1
+    assert {r["table_name"]: r["rows_stored"] for r in
+            ingest.compact_keyed_tables(spark, f"{data_root}/odd", root).collect()} == got
+
+
+def test_json_folder_is_loaded_once_whatever_its_files(spark, tmp_path):
+    # Made-up records.
+    tip = '{"type": "tip", "business_id": "b", "user_id": "u", "text": "%s", "likes": 1, "date": "2016-01-0%d"}'
+    folder = tmp_path / "dump"
+    folder.mkdir()
+    (folder / "a.json").write_bytes((tip % ("old", 1) + "\r\n" + tip % ("new", 2) + "\r").encode())
+    (folder / "b.json").write_bytes(('\n{"type": "user"}\n{"type": "review", "stars": 3}\n'
+                                     '{"type": "business", "business_id": "b"}\n').encode())
+    want = [("business", "stored", 1), ("other", "skipped", 1), ("review", "rejected", 1),
+            ("tip", "stored", 1), ("tip", "superseded", 1), ("unknown", "rejected", 1)]
+    root = str(tmp_path / "tables")
+    for _ in range(2):
+        assert sorted_rows(ingest.ingest_json_folder(spark, str(folder), root).collect()) == want
+        assert [r["text"] for r in ingest.open_tables(spark, root)["tip"].read().collect()] == ["new"]

@@ -20,6 +20,7 @@ from venuelens.operators.indexing import dense_index, global_row_number
 from venuelens.operators.stemming import porter_stem, stem_tokens
 from venuelens.sources import KeyedTable
 from venuelens.sources import feed as feedlib
+from venuelens.sources.storage import merge_max
 
 
 def one(spark, expr, value, ddl="v string"):
@@ -216,6 +217,41 @@ def test_keyed_table_ignores_uncommitted_versions(spark, tmp_path):
     assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 3), ("c", 4)]
 
 
+def test_keyed_table_writes_only_changes_until_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "t", ["k"])
+    table.write_version(spark.range(1000).select(F.col("id").alias("k"), F.lit(0).alias("v")))
+    pair = "k bigint, v int"
+    table.upsert(spark.createDataFrame([(1, 5), (2000, 5)], pair), spark.createDataFrame([(2,)], "k bigint"))
+    table.upsert(spark.createDataFrame([(1, 6), (2, 7)], pair), spark.createDataFrame([(3,)], "k bigint"))
+    assert [spark.read.parquet(str(tmp_path / "t" / d)).count() for d in ("d00000002", "d00000003")] == [3, 3]
+    want = sorted([(k, 0) for k in range(1000) if k not in (1, 2, 3)] + [(1, 6), (2, 7), (2000, 5)])
+    assert sorted(map(tuple, table.read().collect())) == want
+    (tmp_path / "t" / "v00000004").mkdir()  # left behind by a compaction that was stopped
+    assert [p.rsplit("/", 1)[1] for p in table.compact()] == ["v00000004"]
+    assert sorted(map(tuple, table.read().collect())) == want
+    assert sorted(p.name for p in (tmp_path / "t").iterdir()) == ["v00000004", "v00000005"]
+
+
+def test_merge_writes_only_rows_that_beat_the_stored_ones(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "t", ["k"])
+    pair = "k string, v int"
+    merge_max(table, spark.createDataFrame([("a", 1), ("a", 4), ("b", 2)], pair), F.col("v"))
+    merge_max(table, spark.createDataFrame([("a", 4), ("b", 3), ("c", 1)], pair), F.col("v"))
+    written = spark.read.parquet(str(tmp_path / "t" / "d00000002"))
+    assert sorted(map(tuple, written.select("k", "v").collect())) == [("b", 3), ("c", 1)]
+    assert sorted(map(tuple, table.read().collect())) == [("a", 4), ("b", 3), ("c", 1)]
+
+
+def test_feed_type_must_be_text_and_the_object_alone(spark):
+    # Made-up lines.
+    lines = ['{"type": 5}', '{"type": "user"} {"type": "user"}', '{"type": "user"}, {"type": "user"}', ' {"a": 1} ']
+    raw = spark.createDataFrame(list(enumerate(lines)), "feed_id bigint, line string").withColumn("batch", F.lit(1))
+    got = {r["feed_id"]: (r["record_type"], r["reason"])
+           for r in feedlib.validate_lines(feedlib.parse_feed(raw)).collect()}
+    assert got == {0: (None, "other_type"), 1: (None, "malformed_json"), 2: (None, "malformed_json"),
+                   3: (None, "other_type")}
+
+
 def test_feed_line_classification(spark):
     # Made-up feed lines covering each outcome.
     lines = [

@@ -174,18 +174,15 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct_reviewers_by_city(rest_reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
+def approx_distinct_reviewers_by_city(reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Distinct reviewers per city key from mergeable HLL sketches.
 
-    Sketches are built per (city, business) first, so a hot city is spread over
-    its businesses, then unioned per city: the shuffle carries one small
-    sketch per group instead of user ids.
+    Sketches are built per business before the join, then unioned per city: each
+    shuffle carries one small sketch per group and task instead of user ids, however
+    many reviews a business or city has.
     """
-    keyed = rest_reviews.select("business_id", "user_id").join(
-        restaurants.select("business_id", "city_key"), "business_id")
-    per_business = keyed.groupBy("city_key", "business_id").agg(
-        F.hll_sketch_agg("user_id", HLL_LG_K).alias("s"))
-    return per_business.groupBy("city_key").agg(
+    per_business = reviews.groupBy("business_id").agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("s"))
+    return per_business.join(restaurants.select("business_id", "city_key"), "business_id").groupBy("city_key").agg(
         F.hll_sketch_estimate(F.hll_union_agg("s")).alias("reviewers"))
 
 

@@ -3,9 +3,8 @@
 All joins here are equi-joins on ``business_id``. The optimizer and adaptive
 execution pick the strategy at run time: the restaurant dimension is broadcast
 only when its measured size is under the broadcast threshold, otherwise both
-sides shuffle on the key, and a business holding a large share of the reviews
-is split by the skew-join rule. Aggregations run partially before the shuffle,
-so a hot business contributes one partial row per input partition.
+sides shuffle on the key. Jobs that count reviews aggregate them by business before
+that join, so a business with a large share of the reviews meets it as one row.
 """
 
 from __future__ import annotations

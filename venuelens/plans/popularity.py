@@ -202,7 +202,7 @@ def city_weekday_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return analytics.city_sentiment_summary(inp.restaurants, inp.restaurant_ratings)
+    return analytics.city_sentiment_summary(inp.restaurants, inp.review_ratings)
 
 
 def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,12 +250,12 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return analytics.restaurant_cards(inp.restaurants, inp.daily, inp.sentiment,
-                                      inp.restaurant_ratings, inp.tips)
+                                      inp.review_ratings, inp.tips)
 
 
 def approx_distinct_reviewers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return analytics.approx_distinct_reviewers_by_city(inp.restaurant_reviews, inp.restaurants)
+    return analytics.approx_distinct_reviewers_by_city(inp.review_ratings, inp.restaurants)
 
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,29 @@
-"""Writers, readers and keyed, versioned Parquet tables.
-
-A keyed table lives in ``<root>/<name>/v<NNNNNNNN>/``. Every change writes a
-complete new version; Spark's job commit leaves ``_SUCCESS`` in it, and
-readers take the newest version that has one. A run stopped half way leaves
-an uncommitted folder that nobody reads, so restarting it can neither lose nor
-double rows, and a reader never sees a half-written table. Spark cannot
-safely overwrite a path it is reading, which versioning also avoids.
+"""Writers, readers and keyed Parquet tables that grow by their changes.
+
+A keyed table lives in ``<root>/<name>/``. A folder ``v<NNNNNNNN>`` holds the whole
+table; a folder ``d<NNNNNNNN>`` holds only the rows that one later change added,
+replaced or deleted. Readers take the newest whole version and let the changes after
+it replace rows by key, so a small change to a large table writes few rows.
+``compact`` folds the changes into a new whole version.
+
+Spark's job commit leaves ``_SUCCESS`` in each folder, and readers skip folders without
+one. A run stopped half way therefore leaves nothing that is read: restarting it can
+neither lose nor double rows. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_FOLDER = re.compile(r"^([vd])(\d{8})$")
+_CHANGE, _DELETED = "_change", "_deleted"
 
-_VERSION = re.compile(r"^v(\d{8})$")
+# Table folders written by this process: the only ones that compaction may remove.
+_written: set[str] = set()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -73,48 +81,132 @@ def write_lines(df: DataFrame, column: str, path: str, order_by: list[str] | Non
 
 
 class KeyedTable:
-    """A Parquet table kept unique on ``key``, replaced version by version."""
+    """A Parquet table kept unique on ``key``: a whole version and the changes after it."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, key: list[str]):
         self.spark, self.name, self.key = spark, name, list(key)
         self.path = f"{root.rstrip('/')}/{name}"
 
-    def _versions(self) -> list[int]:
-        return sorted(int(m.group(1)) for d in list_dirs(self.spark, self.path)
-                      if (m := _VERSION.match(d)))
+    def _folders(self) -> list[tuple[int, str]]:
+        """(number, kind) of every folder of the table, oldest first."""
+        return sorted((int(m.group(2)), m.group(1)) for d in list_dirs(self.spark, self.path)
+                      if (m := _FOLDER.match(d)))
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
+    def _folder_path(self, number: int, kind: str) -> str:
+        return f"{self.path}/{kind}{number:08d}"
+
+    def _current(self) -> tuple[str | None, list[str]]:
+        """Paths of the newest whole version and of the changes after it."""
+        done = [(n, kind) for n, kind in self._folders()
+                if path_exists(self.spark, self._folder_path(n, kind) + "/_SUCCESS")]
+        whole = max((n for n, kind in done if kind == "v"), default=None)
+        if whole is None:
+            return None, []
+        return self._folder_path(whole, "v"), [
+            self._folder_path(n, kind) for n, kind in done if kind == "d" and n > whole]
 
     def committed_version(self) -> int | None:
-        done = [v for v in self._versions()
-                if path_exists(self.spark, self._version_path(v) + "/_SUCCESS")]
-        return done[-1] if done else None
+        """The number of the last finished write; none for a table not yet written."""
+        whole, changes = self._current()
+        return int((changes[-1] if changes else whole)[-8:]) if whole else None
 
     def read(self) -> DataFrame | None:
-        version = self.committed_version()
-        if version is None:
+        whole, changes = self._current()
+        if whole is None:
             return None
-        return self.spark.read.parquet(self._version_path(version))
+        table = self.spark.read.parquet(whole)
+        if not changes:
+            return table
+        changed = self.spark.read.schema(self._change_schema(table)).parquet(*changes)
+        if len(changes) > 1:
+            row = F.struct(*[c for c in changed.columns if c not in self.key])
+            changed = (changed.groupBy(*self.key).agg(F.max_by(row, _CHANGE).alias("row"))
+                       .select(*self.key, "row.*"))
+        return (table.join(changed.select(*self.key), self.key, "left_anti").select(*table.columns)
+                .unionByName(changed.where(~F.col(_DELETED)).select(*table.columns)))
+
+    @staticmethod
+    def _change_schema(table: DataFrame) -> T.StructType:
+        return T.StructType([*table.schema.fields, T.StructField(_DELETED, T.BooleanType()),
+                             T.StructField(_CHANGE, T.LongType())])
+
+    def _write(self, df: DataFrame, number: int, kind: str) -> int:
+        path = self._folder_path(number, kind)
+        df.write.mode("errorifexists").parquet(path)
+        _written.add(path)
+        return number
+
+    def _next_number(self) -> int:
+        """One past every folder, so that unfinished leftovers are skipped over."""
+        folders = self._folders()
+        return folders[-1][0] + 1 if folders else 1
 
     def write_version(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version; uncommitted leftovers are skipped over."""
-        versions = self._versions()
-        version = (versions[-1] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(self._version_path(version))
-        return version
+        """Write ``df`` as the whole table."""
+        return self._write(df, self._next_number(), "v")
 
-    def upsert(self, incoming: DataFrame) -> int:
+    def upsert(self, incoming: DataFrame, deleted: DataFrame | None = None) -> int:
         """Replace stored rows whose key arrives in ``incoming``; add new keys.
 
-        ``incoming`` must already hold one row per key. The merge is one
-        anti-join on the key plus a union: a shuffle of the two sides by key,
-        with no row of the stored table passing through the driver.
+        ``incoming`` holds one row per key, and ``deleted`` the keys to remove, which
+        ``incoming`` must not hold. Only these rows are written.
+        """
+        whole, _ = self._current()
+        if whole is None:
+            return self.write_version(incoming)
+        schema = self.spark.read.parquet(whole).schema
+        rows = incoming.select(*[F.col(f.name).cast(f.dataType) for f in schema],
+                               F.lit(False).alias(_DELETED))
+        if deleted is not None:
+            rows = rows.unionByName(deleted.select(*self.key, F.lit(True).alias(_DELETED)),
+                                    allowMissingColumns=True)
+        number = self._next_number()
+        return self._write(rows.withColumn(_CHANGE, F.lit(number).cast("bigint")), number, "d")
+
+    def compact(self) -> list[str]:
+        """Fold the changes into one whole version and drop the folders it replaces.
+
+        Only folders written by this process are removed. Replaced folders of earlier
+        runs are returned, for whoever looks after the storage to remove. DataFrames read
+        before compaction must not be used after it. A stop part way leaves the old
+        folders in force or unread; compacting again finishes the work.
         """
-        current = self.read()
-        if current is None:
-            merged = incoming
-        else:
-            kept = current.join(incoming.select(*self.key), self.key, "left_anti")
-            merged = kept.unionByName(incoming.select(*current.columns))
-        return self.write_version(merged)
+        if self._current()[1]:
+            self.write_version(self.read())
+        whole, _ = self._current()
+        replaced = [path for n, kind in self._folders() if (path := self._folder_path(n, kind)) != whole]
+        for path in _written.intersection(replaced):
+            fs, jpath = _fs(self.spark, path)
+            fs.delete(jpath, True)
+            _written.discard(path)
+        return [path for path in replaced if path_exists(self.spark, path)]
+
+
+def merge_max(table: KeyedTable, incoming: DataFrame, order: Column) -> None:
+    """Keep, per key, the row that is greatest by ``order`` among stored and incoming.
+
+    Only stored rows whose key arrives take part, and only rows that beat the stored one
+    are written, so a batch applied again changes nothing.
+    """
+    key = table.key
+    stored = table.read()
+    rows = incoming.withColumn("_stored", F.lit(False))
+    if stored is not None:
+        rows = rows.unionByName(stored.join(incoming.select(*key).distinct(), key, "left_semi")
+                                .withColumn("_stored", F.lit(True)))
+    values = F.struct(*[c for c in rows.columns if c not in key])
+    best = rows.groupBy(*key).agg(F.max_by(values, F.struct(order, F.col("_stored"))).alias("v"))
+    table.upsert(best.select(*key, "v.*").where(~F.col("_stored")).drop("_stored"))
+
+
+def replace_groups(table: KeyedTable, group_key: list[str], touched: DataFrame,
+                   fresh: DataFrame) -> None:
+    """Replace every stored row of the touched groups by the fresh rows."""
+    stored = table.read()
+    if stored is None:
+        table.write_version(fresh)
+        return
+    fresh = fresh.checkpoint()
+    gone = (stored.join(touched, group_key, "left_semi").select(*table.key)
+            .join(fresh.select(*table.key), table.key, "left_anti"))
+    table.upsert(fresh, gone)

@@ -1,7 +1,7 @@
 """Structured Streaming forms of the incremental jobs.
 
 Each job reads a table as a file stream and handles every micro-batch with
-``foreachBatch``. A batch is merged into keyed, versioned state tables with a
+``foreachBatch``. A batch is merged into keyed state tables, writing its own keys only, with a
 "winner by ordering" rule (latest date, newest feed batch, ...). That merge is
 idempotent and independent of arrival order, so the end state does not depend
 on micro-batch sizes, late rows are applied rather than dropped, and a batch
@@ -14,7 +14,7 @@ The query functions run the stream to the end of the available input
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.operators import loads, matching, popularity
@@ -25,6 +25,7 @@ from venuelens.plans.training import FeatureArtifacts, featurize_text, trained_a
 from venuelens.session import ensure_context_checkpoint_dir, new_run_dir
 from venuelens.sources import SCHEMAS, KeyedTable, table_path
 from venuelens.sources import feed as feedlib
+from venuelens.sources.storage import merge_max, replace_groups
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -47,28 +48,6 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
     query.awaitTermination()
 
 
-def merge_max(table: KeyedTable, incoming: DataFrame, order: Column) -> None:
-    """Keep, per key, the row that is greatest by ``order`` among stored and incoming.
-
-    Only stored rows whose key arrives are read back into the merge.
-    """
-    key = table.key
-    stored = table.read()
-    rows = incoming if stored is None else incoming.unionByName(
-        stored.join(incoming.select(*key).distinct(), key, "left_semi"))
-    values = F.struct(*[c for c in incoming.columns if c not in key])
-    best = rows.groupBy(*key).agg(F.max_by(values, order).alias("v")).select(*key, "v.*")
-    table.upsert(best)
-
-
-def replace_groups(table: KeyedTable, group_key: list[str], touched: DataFrame,
-                   fresh: DataFrame) -> None:
-    """Replace every stored row of the touched groups by the fresh rows."""
-    stored = table.read()
-    kept = None if stored is None else stored.join(touched, group_key, "left_anti")
-    table.write_version(fresh if kept is None else kept.unionByName(fresh.select(*kept.columns)))
-
-
 # ------------------------------------------------------------------ reviews
 
 def stream_review_sentiment(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -83,11 +62,11 @@ def stream_review_sentiment(spark: SparkSession, data_dir: str, out: str | None
         checked = loads.reviews_checked(batch)
         (loads.rejected("review", checked).write.mode("overwrite")
          .parquet(f"{root}/rejects/batch={batch_id}"))
-        accepted = loads.normalize_reviews(checked.where(F.col("reason").isNull())).drop("review_id")
-        incoming = loads.keep_latest_review(accepted).checkpoint(eager=True)
+        accepted = loads.normalize_reviews(checked.where(F.col("reason").isNull()))
+        incoming = loads.keep_latest_rating(accepted).checkpoint(eager=True)
         if not incoming.take(1):
             return
-        merge_max(reviews, incoming, F.struct("date", "stars", "text"))
+        merge_max(reviews, incoming, F.struct("date", "stars"))
         touched = incoming.select("business_id").distinct().join(restaurants, "business_id", "left_semi")
         fresh = popularity.sentiment_counts(
             reviews.read().join(touched, "business_id", "left_semi"))
@@ -185,29 +164,10 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, out: str | None = Non
     """
     ensure_context_checkpoint_dir(spark)
     root = out or new_run_dir(spark, "stream_feed_ingest")
-    seed = f"{root}/dump"
-    ingest_plan.ingest_dump_into(spark, data_dir, seed)
-    tables = {}
-    for name, table in ingest_plan.open_tables(spark, seed).items():
-        state = KeyedTable(spark, root, name, table.key)
-        if state.committed_version() is None:
-            state.write_version(table.read().withColumn("_batch", F.lit(0)))
-        tables[name] = state
-    rejects = KeyedTable(spark, root, "rejects", ["feed_id"])
+    tables, rejects = ingest_plan.open_delivery_tables(spark, data_dir, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = feedlib.parse_feed(batch).checkpoint(eager=True)
-        bad = parsed.where(F.col("status") == "rejected").select("feed_id", "batch", "reason")
-        if bad.take(1):
-            merge_max(rejects, bad, F.struct("batch", "reason"))
-        for name in feedlib.RECORD_TYPES:
-            recs = feedlib.normalized(parsed, name)
-            if not recs.take(1):
-                continue
-            cols = ingest_plan.TABLE_COLUMNS[name]
-            incoming = recs.select(*cols, F.col("batch").alias("_batch"))
-            order = F.struct(F.col("_batch"), ingest_plan.tie_order(name))
-            merge_max(tables[name], incoming, order)
+        ingest_plan.apply_delivery(tables, rejects, feedlib.parse_feed(batch).checkpoint(eager=True))
 
     run_to_end(read_stream(spark, data_dir, "raw_feed"), handle, f"{root}/_checkpoint", "feed_ingest")
     rows = [(name, tables[name].read().count()) for name in ingest_plan.TABLE_KEYS]
