@@ -126,8 +126,11 @@ def gradient_step(weights: np.ndarray, seen: np.ndarray, steps: np.ndarray, feat
     error /= -np.einsum("ij->i", error)[:, None]
     error[np.arange(len(klass)), klass] += 1
     for row in features:
-        order = np.argsort(row, kind="stable")
-        rows, start, n = np.unique(row[order], return_index=True, return_counts=True)
+        # Numbers of 16 bits are sorted in linear time.
+        order = np.argsort(row.astype(np.uint16), kind="stable")
+        own = row[order]
+        start = np.flatnonzero(np.diff(own, prepend=-1))
+        rows, n = own[start], np.diff(start, append=len(own))
         steps[rows] += 1
         rate = 2.0 / (np.sqrt(steps[rows]) * (n + 4))
         weights[rows] += _sums(error.take(order, axis=0), start, n) * rate[:, None].astype(np.float32)
