@@ -163,3 +163,17 @@ def test_json_folder_is_loaded_once_whatever_its_files(spark, tmp_path):
     for _ in range(2):
         assert sorted_rows(ingest.ingest_json_folder(spark, str(folder), root).collect()) == want
         assert [r["text"] for r in ingest.open_tables(spark, root)["tip"].read().collect()] == ["new"]
+
+
+def test_saved_star_model_judges_tips_and_later_reviews(spark, data_root, tmp_path):
+    folder, root = f"{data_root}/odd", str(tmp_path / "model")
+    reviews = {r["city_key"]: r for r in popularity.city_sentiment_summary(spark, folder).collect()}
+    cities = training.tip_sentiment_by_city(spark, folder, root).collect()
+    assert {r["city_key"] for r in cities} == reviews.keys() and any(r["tips"] for r in cities)
+    for r in cities:
+        assert r["good_tips"] + r["bad_tips"] == r["tips"]
+        assert (r["good_reviews"], r["bad_reviews"]) == (
+            reviews[r["city_key"]]["good_reviews"], reviews[r["city_key"]]["bad_reviews"])
+    deliveries = training.rating_model_drift(spark, folder, root).collect()
+    assert len(list((tmp_path / "model").iterdir())) == 1  # trained once
+    assert deliveries and all(0 <= r["accuracy"] <= 1 and 0 < r["majority_share"] <= 1 for r in deliveries)

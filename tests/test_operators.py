@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from venuelens.functions import (city_key, clean_text, parse_ymd, post_mention, post_review_text,
                                  round_stars, slot_day, slot_hour, strip_newlines, tokens,
                                  trim_space)
-from venuelens.operators import factorization, features, loads, matching, popularity
+from venuelens.operators import analytics, factorization, features, loads, matching, popularity
 from venuelens.operators.classifier import RatingModel, fit_rating_model
 from venuelens.operators.indexing import dense_index, global_row_number
 from venuelens.operators.stemming import porter_stem, stem_tokens
+from venuelens.session import ensure_context_checkpoint_dir
 from venuelens.sources import KeyedTable
 from venuelens.sources import feed as feedlib
 from venuelens.sources.storage import merge_max
@@ -200,6 +201,16 @@ def test_porter_stemmer_examples():
     assert {w: porter_stem(w) for w in pairs} == pairs
 
 
+def test_keywords_prefer_words_other_restaurants_lack(spark):
+    ensure_context_checkpoint_dir(spark)
+    table = spark.createDataFrame([("a", ["pie", "good"]), ("a", ["pie", "ale"]), ("b", ["good", "tea"]), ("c", [])],
+                                  "business_id string, tokens array<string>")
+    rare = round(math.log(3 / 2), 6)
+    assert sorted(map(tuple, analytics.restaurant_keywords(table, 2).collect())) == [
+        ("a", 1, "pie", 2, round(2 * math.log(3 / 2), 6)), ("a", 2, "ale", 1, rare),
+        ("b", 1, "tea", 1, rare), ("b", 2, "good", 1, 0.0)]
+
+
 def test_stem_tokens_keeps_length_and_order(spark):
     table = spark.createDataFrame([("b", "u", ["running", "ponies", "running"]), ("b", "v", [])],
                                   "business_id string, user_id string, tokens array<string>")

@@ -167,6 +167,35 @@ def restaurant_cards(restaurants: DataFrame, daily: DataFrame, counts: DataFrame
                     F.coalesce("tips", zero).alias("tips")))
 
 
+def restaurant_keywords(tokens: DataFrame, n: int) -> DataFrame:
+    """Each restaurant's ``n`` words of greatest weight over all its reviews.
+
+    The weight is uses * ln((N + 1) / (d + 1)), where d of the N restaurants with any
+    word have this one. Ties go to the word used more, then to the smaller word.
+    """
+    uses = (tokens.select("business_id", F.explode("tokens").alias("word"))
+            .groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("uses")).checkpoint())
+    restaurants = uses.select("business_id").distinct().count()
+    spread = uses.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    weight = F.round(F.col("uses") * F.ln(F.lit(restaurants + 1) / (F.col("d") + 1)), 6)
+    return rank_within(uses.join(spread, "word").withColumn("weight", weight), ["business_id"], n,
+                       [F.desc("weight"), F.desc("uses"), F.asc("word")]).select(
+        "business_id", "rank", "word", "uses", "weight")
+
+
+def tip_sentiment_by_city(restaurants: DataFrame, rated_tips: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Tips predicted at three stars or more, and the others, beside good and bad reviews."""
+    good = F.col("prediction") >= 3
+    tips = rated_tips.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("tips"), F.count_if(good).alias("good_tips"), F.count_if(~good).alias("bad_tips"))
+    counts = sentiment.select("business_id", F.col("good_count").alias("good_reviews"),
+                              F.col("bad_count").alias("bad_reviews"))
+    return (restaurants.select("business_id", "city_key").join(tips, "business_id", "left")
+            .join(counts, "business_id", "left").groupBy("city_key")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c)
+                   for c in ("tips", "good_tips", "bad_tips", "good_reviews", "bad_reviews")]))
+
+
 # Sketch settings. An HLL sketch with 2^14 buckets stays in its exact coupon
 # mode up to about 1,500 distinct values and then estimates with ~0.8%
 # relative standard error; the quantile sketch's rank error is 1/1000.

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions import clean_text, round_stars, tokens
+from venuelens.functions import clean_text, tokens
 
 NUM_FEATURES = 100
 
@@ -26,12 +26,6 @@ def review_tokens(rest_reviews: DataFrame) -> DataFrame:
                                tokens(F.col("text")).alias("tokens"))
 
 
-def labeled_tokens(rest_reviews: DataFrame) -> DataFrame:
-    return rest_reviews.select("business_id", "user_id",
-                               round_stars(F.col("stars")).alias("label"),
-                               tokens(F.col("text")).alias("tokens"))
-
-
 def feature_pipeline(num_features: int = NUM_FEATURES) -> Pipeline:
     """Term counts in MurmurHash3 buckets (seed 42), weighted by ln((N+1)/(df+1))."""
     return Pipeline(stages=[

@@ -17,11 +17,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.functions import clean_text, round_stars, tokens
+from venuelens.operators import analytics
 from venuelens.operators import features as feat
 from venuelens.operators.classifier import RatingModel, accuracy_report, fit_rating_model
 from venuelens.operators.stemming import stem_tokens as stem_token_table
 from venuelens.plans.inputs import Inputs
-from venuelens.session import new_run_dir
+from venuelens.session import ensure_context_checkpoint_dir, new_run_dir
+from venuelens.sources import feed as feedlib
 from venuelens.sources import write_lines, write_parquet
 from venuelens.sources.storage import list_dirs, path_exists
 
@@ -55,8 +58,11 @@ def build_features(spark: SparkSession, data_dir: str, root: str, seed: int = SP
     """Store token table, labeled vectors partitioned by split, and the pipeline."""
     art = FeatureArtifacts(root)
     inp = Inputs(spark, data_dir)
-    write_parquet(feat.review_tokens(inp.restaurant_reviews), art.tokens)
-    labeled = feat.labeled_tokens(inp.restaurant_reviews)
+    reviews = inp.restaurant_reviews
+    write_parquet(reviews.select("business_id", "user_id", clean_text(F.col("text")).alias("clean_text"),
+                                 tokens(F.col("text")).alias("tokens"), round_stars(F.col("stars")).alias("label")),
+                  art.tokens)
+    labeled = spark.read.parquet(art.tokens).drop("clean_text")
     model = feat.feature_pipeline(num_features).fit(labeled)
     model.write().overwrite().save(art.pipeline)
     vectors = (feat.featurize(model, labeled)
@@ -100,8 +106,6 @@ def trained_artifacts(spark: SparkSession, data_dir: str, root: str | None = Non
 def featurize_text(spark: SparkSession, art: FeatureArtifacts, df: DataFrame,
                    text_col: str) -> DataFrame:
     """Featurize any text column exactly like training review text."""
-    from venuelens.functions import tokens
-
     pipeline = PipelineModel.load(art.pipeline)
     return feat.featurize(pipeline, df.withColumn("tokens", tokens(F.col(text_col))))
 
@@ -158,3 +162,33 @@ def stem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Porter stems of every review's tokens, in token order."""
     table = feat.review_tokens(Inputs(spark, data_dir).restaurant_reviews)
     return stem_token_table(table)
+
+
+def restaurant_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The words that set each restaurant's reviews apart from those of the others."""
+    ensure_context_checkpoint_dir(spark)
+    return analytics.restaurant_keywords(feat.review_tokens(Inputs(spark, data_dir).restaurant_reviews), n)
+
+
+def rating_model_drift(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How well the saved star model fits the restaurant reviews of each later delivery."""
+    art = trained_artifacts(spark, data_dir, out)
+    inp = Inputs(spark, data_dir)
+    later = (feedlib.normalized(feedlib.parse_feed(inp.raw("raw_feed")), "review")
+             .join(inp.restaurants.select("business_id"), "business_id", "left_semi")
+             .withColumn("label", round_stars(F.col("stars"))))
+    rated = RatingModel.load(spark, art.model).predict(featurize_text(spark, art, later, "text"))
+    per_label = rated.groupBy("batch", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("right"))
+    return per_label.groupBy("batch").agg(
+        F.sum("n").alias("reviews"), (F.sum("right") / F.sum("n")).alias("accuracy"),
+        (F.max("n") / F.sum("n")).alias("majority_share"))
+
+
+def tip_sentiment_by_city(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Good and bad tips per city, judged by the star model, beside its reviews."""
+    art = trained_artifacts(spark, data_dir, out)
+    inp = Inputs(spark, data_dir)
+    tips = inp.tips.join(inp.restaurants.select("business_id"), "business_id", "left_semi")
+    rated = RatingModel.load(spark, art.model).predict(featurize_text(spark, art, tips, "text"))
+    return analytics.tip_sentiment_by_city(inp.restaurants, rated, inp.sentiment)
