@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.conftest import sorted_rows
+from venuelens.operators import popularity as operators
 from venuelens.plans import ingest, popularity, training
 from venuelens.streaming import jobs as streaming
 
@@ -177,3 +178,15 @@ def test_saved_star_model_judges_tips_and_later_reviews(spark, data_root, tmp_pa
     deliveries = training.rating_model_drift(spark, folder, root).collect()
     assert len(list((tmp_path / "model").iterdir())) == 1  # trained once
     assert deliveries and all(0 <= r["accuracy"] <= 1 and 0 < r["majority_share"] <= 1 for r in deliveries)
+
+
+def test_refreshed_good_bad_counts_equal_a_recount(spark, data_root, tmp_path):
+    root = str(tmp_path / "tables")
+    got = sorted_rows(ingest.incremental_good_bad_refresh(spark, f"{data_root}/odd", root).collect())
+    tables = ingest.open_tables(spark, root)
+    restaurants = operators.restaurant_filter(tables["business"].read())
+    want = operators.good_bad_reviews(operators.sentiment_counts(
+        operators.restaurant_reviews(tables["review"].read(), restaurants)))
+    assert got == sorted_rows(want.collect())
+    changes = spark.read.parquet(*map(str, (tmp_path / "tables" / "good_bad_reviews").glob("d*")))
+    assert 0 < changes.count() < len(got)
