@@ -111,11 +111,19 @@ def log_probability(weights: np.ndarray, features: np.ndarray, klass: np.ndarray
     return own - np.log(np.einsum("ij->i", np.exp(z, out=z)))
 
 
-def _sums(values: np.ndarray, start: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Sums over runs of ``n`` rows from ``start``; faster than ``reduceat`` for rows of this width."""
-    out = values.take(start, axis=0)
-    for k in np.flatnonzero(n > 1).tolist():
-        np.add.reduce(values[start[k]:start[k] + n[k]], axis=0, out=out[k])
+def _sums(values: np.ndarray, order: np.ndarray, start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``values`` over runs of ``n`` places in ``order``, the longest run first.
+
+    Runs are added up side by side, the few longest one by one.
+    """
+    out, less = values.take(order[start], axis=0), -n
+    for k in range(1, n[0]):
+        longer = np.searchsorted(less, -k)
+        if longer <= 32:
+            for i in range(longer):
+                out[i] += np.add.reduce(values.take(order[start[i] + k:start[i] + n[i]], axis=0), axis=0)
+            break
+        out[:longer] += values.take(order[start[:longer] + k], axis=0)
     return out
 
 
@@ -128,12 +136,14 @@ def gradient_step(weights: np.ndarray, seen: np.ndarray, steps: np.ndarray, feat
     for row in features:
         # Numbers of 16 bits are sorted in linear time.
         order = np.argsort(row.astype(np.uint16), kind="stable")
-        own = row[order]
-        start = np.flatnonzero(np.diff(own, prepend=-1))
-        rows, n = own[start], np.diff(start, append=len(own))
+        start = np.flatnonzero(np.diff(row[order], prepend=-1))
+        n = np.diff(start, append=len(order))
+        longest = np.argsort(-n, kind="stable")
+        start, n = start[longest], n[longest]
+        rows = row[order[start]]
         steps[rows] += 1
         rate = 2.0 / (np.sqrt(steps[rows]) * (n + 4))
-        weights[rows] += _sums(error.take(order, axis=0), start, n) * rate[:, None].astype(np.float32)
+        weights[rows] += _sums(error, order, start, n) * rate[:, None].astype(np.float32)
         seen[rows] += n
     steps[-1] += 1
     weights[-1] += error.mean(axis=0) * 2.0 / np.sqrt(steps[-1])
@@ -206,23 +216,30 @@ def _train(texts: DataFrame, frequent) -> np.ndarray:
                 gradient_step(weights, seen, steps, batch.features[:, at:at + _TOKENS_AT_ONCE], batch.klass[at:at + _TOKENS_AT_ONCE])
         if seen[-1]:
             total = np.hstack([weights * seen[:, None], seen[:, None]])
-            blocks = [total[k:k + _BLOCK_ROWS].tobytes() for k in range(0, _ROWS, _BLOCK_ROWS)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(blocks)), pa.int32()), pa.array([TaskContext.get().partitionId() % 16] * len(blocks), pa.int32()),
-                 pa.array(blocks, pa.binary())], ["block", "salt", "total"])
+            for block, k in enumerate(range(0, _ROWS, _BLOCK_ROWS)):
+                yield part(block, TaskContext.get().partitionId() % 16, total[k:k + _BLOCK_ROWS])
+
+    def part(block: int, salt: int, total: np.ndarray) -> pa.RecordBatch:
+        """A block of sums without the rows of features that never occurred."""
+        rows = np.flatnonzero(total[:, -1]).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block], pa.int32()), pa.array([salt], pa.int32()), pa.array([rows.tobytes()], pa.binary()),
+             pa.array([total[rows].tobytes()], pa.binary())], ["block", "salt", "rows", "total"])
+
+    def put(out: np.ndarray, rows: bytes, total: bytes) -> None:
+        out[np.frombuffer(rows, np.int32)] += np.frombuffer(total, np.float32).reshape(-1, CLASSES + 1)
 
     def add(table: pa.Table) -> pa.Table:
-        total = 0
-        for part in table.column("total"):
-            total = total + np.frombuffer(part.as_py(), np.float32)
-        return pa.table({"block": table.column("block")[:1], "salt": table.column("salt")[:1], "total": pa.array([total.tobytes()])})
+        out = np.zeros((_BLOCK_ROWS, CLASSES + 1), np.float32)
+        for rows, total in zip(table.column("rows"), table.column("total")):
+            put(out, rows.as_py(), total.as_py())
+        return pa.Table.from_batches([part(table.column("block")[0].as_py(), table.column("salt")[0].as_py(), out)])
 
-    schema = "block int, salt int, total binary"
+    schema = "block int, salt int, rows binary, total binary"
     summed = texts.mapInArrow(learn, schema).groupBy("block", "salt").applyInArrow(add, schema)
-    blocks = {r.block: r.total for r in summed.groupBy("block").applyInArrow(add, schema).collect()}
-    if not blocks:
-        return np.zeros((_ROWS, CLASSES), np.float32)
-    total = np.concatenate([np.frombuffer(blocks[k], np.float32) for k in sorted(blocks)]).reshape(_ROWS, CLASSES + 1)
+    total = np.zeros((_ROWS, CLASSES + 1), np.float32)
+    for r in summed.groupBy("block").applyInArrow(add, schema).collect():
+        put(total[r.block * _BLOCK_ROWS:], r.rows, r.total)
     return total[:, :-1] / np.maximum(total[:, -1:], 1)
 
 
