@@ -6,6 +6,7 @@ Business names, ids and texts below are made up for the tests.
 from __future__ import annotations
 
 import math
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -146,6 +147,23 @@ def test_nearest_names_equals_brute_force(spark):
     assert {r["mention"]: (r["distance"], r["business_id"]) for r in got} == want
 
 
+def test_names_several_edits_away_equal_brute_force(spark):
+    # Made-up names; each mention is a name with up to six random edits.
+    rng = random.Random(5)
+    names = [(f"b{k:02d}", "".join(rng.choice("abé ") for _ in range(rng.randint(1, 14)))) for k in range(60)]
+    mentions = set()
+    for k in range(120):
+        word = list(rng.choice(names)[1])
+        for _ in range(k % 7):
+            at = rng.randint(0, len(word))
+            word[at:at + rng.randint(0, 1)] = rng.choice(["", "x", "b", "é"])
+        mentions.add("".join(word))
+    got = matching.nearest_names(
+        spark.createDataFrame([(m,) for m in mentions], "mention string"),
+        spark.createDataFrame(names, "business_id string, name string")).collect()
+    assert {r["mention"]: (r["distance"], r["business_id"]) for r in got} == brute_force(mentions, names)
+
+
 def test_dense_index_is_dense_and_ordered(spark):
     keys = spark.createDataFrame([(f"k{i % 37:03d}",) for i in range(200)] + [(None,)], "k string")
     rows = dense_index(keys, "k").orderBy("index").collect()

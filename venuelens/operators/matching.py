@@ -9,22 +9,32 @@ The nearest-name join never compares every mention with every name:
    neighbourhoods: a string and all strings with one character deleted. Two
    strings at distance <= 1 always share such a variant, so an equi-join on
    variants finds every candidate, and ``levenshtein`` verifies it.
-4. The few mentions still open are compared within growing length bands
-   ``k = 2, 4, 8, ...``: the distance is at least the length difference, so
-   every name within distance ``k`` lies in the band, and ``levenshtein`` with
-   threshold ``k`` stops early on the others. A mention is settled in the
-   first band where anything is within ``k``; the band then holds every name
-   that could beat it, so the result equals brute force.
+4. For distances up to 2 and then 4, each name is cut into one piece more than
+   there are edits, so one piece stays whole and stands at most that many
+   characters from its place. An equi-join on pieces finds every candidate.
+5. The few mentions still open resemble no name. They are compared within growing
+   length bands ``k = 8, 16, ...``: the distance is at least the length
+   difference, so every name within distance ``k`` lies in the band. Names of one
+   length are spread over many tasks.
+
+``levenshtein`` with threshold ``k`` verifies each candidate and stops early on the
+others. A mention is settled in the first round where anything is within ``k``; the
+round then holds every name that could beat it, so the result equals brute force.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions import post_clean_text, post_mention, post_review_text
 from venuelens.session import ensure_context_checkpoint_dir
 
+#: Largest distance for which names are found by their pieces; beyond it pieces are too short to tell names apart.
+_MOST_PIECED = 4
+#: Tasks that share the names of one length.
+_SHARES = 32
+
 
 def parse_posts(posts: DataFrame) -> DataFrame:
     """Review text, trimmed mention, letters-only text and ``ok``/``no_mention``."""
@@ -44,6 +54,32 @@ def _one_deletions(col: str):
     return F.array_distinct(F.concat(F.array(s), dels))
 
 
+def _pieces(length: Column, k: int) -> Column:
+    """Number, start and size of the ``k + 1`` pieces of a string with ``length`` characters."""
+    def edge(i):
+        return F.floor(length * i / (k + 1)).cast("int")
+    return F.transform(F.sequence(F.lit(0), F.lit(k)), lambda i: F.struct(
+        i.alias("piece"), edge(i).alias("start"), (edge(i + 1) - edge(i)).alias("size")))
+
+
+def _sharing_a_piece(band: DataFrame, names: DataFrame, k: int) -> DataFrame:
+    """Pairs of a mention and a name that have a piece of the name in common, near its place."""
+    pieces = names.select("n", "business_id", "nl", F.inline(_pieces(F.col("nl"), k))).select(
+        "n", "business_id", "nl", "piece", F.substr("n", F.col("start") + 1, F.col("size")).alias("part"))
+    probes = (band.select("m", "ml", "nl", F.inline(_pieces(F.col("nl"), k)))
+              .withColumn("at", F.explode(F.sequence(F.col("start") - k, F.col("start") + k)))
+              .where((F.col("at") >= 0) & (F.col("at") + F.col("size") <= F.col("ml")))
+              .select("m", "nl", "piece", F.substr("m", F.col("at") + 1, F.col("size")).alias("part")))
+    return probes.distinct().join(pieces, ["nl", "piece", "part"]).select("m", "n", "business_id").distinct()
+
+
+def _of_like_length(band: DataFrame, names: DataFrame) -> DataFrame:
+    """Pairs of a mention and a name whose length is in the mention's band."""
+    spread = names.withColumn("share", F.pmod(F.xxhash64("n"), F.lit(_SHARES)).cast("int"))
+    everywhere = band.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+    return everywhere.join(spread, ["nl", "share"]).select("m", "n", "business_id")
+
+
 def _best(pairs: DataFrame) -> DataFrame:
     """Per mention key the least (distance, business_id)."""
     return pairs.groupBy("m").agg(F.min(F.struct("distance", "business_id")).alias("b")).select(
@@ -81,15 +117,16 @@ def nearest_names(mentions: DataFrame, names: DataFrame, fold_case: bool = False
     results = [settled]
     open_ = todo.join(settled.select("m"), "m", "left_anti").checkpoint(eager=True)
 
-    # Length bands for what is left. Once the band is as wide as the longest
-    # string, every pair is inside it, so the loop always ends.
+    # Once the band is as wide as the longest string, every pair is inside it, so
+    # the loop always ends.
     bound = max(n_keys.agg(F.max("nl")).first()[0] or 0, open_.agg(F.max("ml")).first()[0] or 0)
     k = 2
     while open_.take(1):
         limit = k if max_distance is None else min(k, max_distance)
         band = open_.select("m", "ml", F.explode(F.sequence(
             F.greatest(F.col("ml") - limit, F.lit(0)), F.col("ml") + limit)).alias("nl"))
-        pairs = (band.join(n_keys, "nl")
+        near = _sharing_a_piece(band, n_keys, limit) if limit <= _MOST_PIECED else _of_like_length(band, n_keys)
+        pairs = (near
                  .withColumn("distance", F.levenshtein("m", "n", limit))
                  .where(F.col("distance") >= 0).select("m", "distance", "business_id"))
         found = _best(pairs).checkpoint(eager=True)

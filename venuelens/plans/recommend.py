@@ -17,7 +17,7 @@ from venuelens.functions import city_key
 from venuelens.operators import factorization as fz
 from venuelens.operators import matching, popularity
 from venuelens.operators.classifier import RatingModel
-from venuelens.operators.indexing import dense_index
+from venuelens.operators.indexing import dense_index, global_row_number
 from venuelens.plans.inputs import Inputs
 from venuelens.plans.training import FeatureArtifacts, featurize_text, trained_artifacts
 from venuelens.session import ensure_context_checkpoint_dir, new_run_dir
@@ -202,6 +202,40 @@ class Recommender:
         return popularity.rank_within(joined, ["request_id"], shown).select(
             "request_id", "rank", "business_id", "name", "checkins", "good_count", "bad_count")
 
+    def request_coverage(self, n: int = CANDIDATES) -> DataFrame:
+        """Each request's candidates left after each filter, and the first filter that leaves none."""
+        reqs = self.request_users().select("request_id", "user", city_key(F.col("city")).alias("city_key"), "day")
+        recs = (self.candidates(n).join(self.items.withColumnRenamed("index", "item"), "item")
+                .join(self.inp.restaurants.select("business_id", "city_key"), "business_id")
+                .select("user", "business_id", "city_key"))
+        open_days = (recs.join(self.inp.daily.select("business_id", "day"), "business_id")
+                     .join(self.inp.good_bad(), "business_id", "left")
+                     .groupBy("user", "city_key", "day")
+                     .agg(F.count(F.lit(1)).alias("with_checkins"), F.count("good_count").alias("answerable")))
+        steps = ["candidates", "in_city", "with_checkins", "answerable"]
+        counted = (reqs.join(recs.groupBy("user").agg(F.count(F.lit(1)).alias("candidates")), "user", "left")
+                   .join(recs.groupBy("user", "city_key").agg(F.count(F.lit(1)).alias("in_city")), ["user", "city_key"], "left")
+                   .join(open_days, ["user", "city_key", "day"], "left")
+                   .select("request_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in steps)))
+        return counted.withColumn("empty_at", F.coalesce(*(F.when(F.col(c) == 0, F.lit(c)) for c in steps)))
+
+    def recommendation_quality(self, sizes=(SHOWN, CANDIDATES)) -> DataFrame:
+        """Share of held-out likes within the first ``k`` of the user's list, and of the most rated items."""
+        train = self.part("train")
+        likes = (self.part("test").where(F.col("rating") >= 3).select("user", "item")
+                 .join(train.select("user").distinct(), "user", "left_semi")
+                 .join(train.select("item").distinct(), "item", "left_semi"))
+        lists = fz.top_n(self.model, max(sizes), likes.select("user")).select("user", "item", "rank")
+        popular = global_row_number(train.groupBy("item").count(), [F.desc("count"), F.asc("item")], "popular")
+        found = likes.join(lists, ["user", "item"], "left").join(popular.select("item", "popular"), "item")
+
+        def share(rank: str, k: int):
+            return F.avg(F.when(F.col(rank) <= k, 1.0).otherwise(0.0))
+
+        return found.agg(F.array(*(
+            F.struct(F.lit(k).alias("k"), F.count(F.lit(1)).alias("likes"), share("rank", k).alias("recall"),
+                     share("popular", k).alias("popular_recall")) for k in sizes)).alias("rows")).select(F.inline("rows"))
+
     def recommend_city_first(self, shown: int = SHOWN) -> DataFrame:
         """Score only the request city's eligible restaurants the user has not rated."""
         reqs = (self.request_users().where(F.col("user").isNotNull() & F.col("day").between(0, 6))
@@ -296,3 +330,13 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, out: str | None =
 
 def recommend_city_first(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     return Recommender(spark, data_dir, out).recommend_city_first()
+
+
+def request_coverage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Explain empty answers: how many candidates of each request stay after each filter."""
+    return Recommender(spark, data_dir, out).request_coverage()
+
+
+def recommendation_quality(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How many restaurants that people liked, unseen in training, their lists hold."""
+    return Recommender(spark, data_dir, out).recommendation_quality()
