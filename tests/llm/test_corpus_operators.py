@@ -240,3 +240,13 @@ def test_base_score_counts_words_and_the_model_beats_it(spark, data_root, docs,
     corpus = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     sums = language_model.score_texts(corpus, held).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > sums[1]
+
+
+def test_a_word_is_likelier_after_words_it_has_followed(spark):
+    """Both endings are of one class and equally common, so only their pairs tell them apart."""
+    texts = ["red old baking", "blue new making"] * 30 + ["red old baking", "red old making"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") >= 60).collect()}
+    a, even = language_model.SMOOTHING, 30.5 / 61.5
+    seen, unseen = ((n + a * (n + a * even) / (30 + a)) / (30 + a) for n in (30, 0))
+    assert score[60] - score[61] == pytest.approx(np.log10(seen / unseen), abs=1e-5)

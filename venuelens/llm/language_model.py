@@ -1,20 +1,25 @@
 """Text probabilities from a hashed maximum-entropy model with word classes.
 
 The probability of a word is that of its class after the words before it, times its
-share of the class. Classes hash a word's ending; two more stand for the end of a
-text and for a word said again. The class model is a softmax over hashed features:
-the word before, the word before that, and the classes of both.
+share of the class after the same words. Classes hash a word's ending; two more stand
+for the end of a text and for a word said again. The class model is a softmax over
+hashed features: the word before, the word before that, and the classes of both. The
+share within the class comes from counts of every pair of words that stand side by
+side or one apart in the training texts, smoothed by the counts of single words.
 
 1. Word counts over all training texts, combined inside each task.
 2. Each task trains the class model on its own texts by gradient steps; the results
    are averaged, each feature by how often a task has seen it.
-3. Texts are scored in batches of tokens. Counts of frequent words, a table of
-   bounded size, are at hand in every task; those of all others are joined.
+3. Texts are put into blocks. Each block names the distinct pairs and rare words in it
+   by 64 bits and sends the names, dealt out by value, to where all blocks' counts of
+   them are added up. The sums go back to the blocks, which then score their texts.
+   Counts of frequent words, a table of bounded size, are at hand in every task.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from hashlib import blake2b
 from itertools import chain
 from operator import eq
 from zlib import crc32
@@ -38,6 +43,12 @@ _BLOCK_ROWS = 1024
 FREQUENT = 200_000
 _REMEMBERED = 700_000
 _TOKENS_AT_ONCE = 8192
+#: Tokens whose pairs are named together: the more, the fewer names are sent twice.
+_BLOCK_TOKENS = 3_000_000
+#: Bytes of text for each range of names that one task adds up at a time.
+_RANGE_BYTES = 8 << 20
+#: How many sightings of a context the estimate without it weighs as much as.
+SMOOTHING = 200.0
 
 
 def word_class(word: bytes) -> int:
@@ -45,13 +56,16 @@ def word_class(word: bytes) -> int:
 
 
 class WordCodes(dict):
-    """Class of a word in the low bits of its code, its rank among frequent words above; 0 for others."""
+    """Class of a word in the low 6 bits of its code, its rank among frequent words above.
+
+    Codes of other words are negative and hold 57 bits of the word's hash instead.
+    """
 
     def __init__(self, frequent: list[bytes]):
         super().__init__((w, word_class(w) | k << 6) for k, w in enumerate(frequent, 1))
 
     def __missing__(self, word: bytes) -> int:
-        code = word_class(word)
+        code = word_class(word) - (1 + (int.from_bytes(blake2b(word, digest_size=8).digest()) >> 7) << 6)
         if len(self) < FREQUENT + _REMEMBERED:
             self[word] = code
         return code
@@ -73,7 +87,8 @@ class Batch:
         word = np.ones(len(code), bool)
         word[self.last] = False
         code[word] = np.fromiter(map(codes.__getitem__, chain.from_iterable(texts)), np.int64, len(code) - len(texts))
-        self.rank = code >> 6
+        self.code = code
+        self.rank = np.where(code > 0, code >> 6, 0)
         own = code & 63
         again = np.fromiter(chain.from_iterable(map(eq, t, chain((None,), t)) for t in texts), bool, len(code) - len(texts))
         self.klass = own.copy()
@@ -150,6 +165,60 @@ def gradient_step(weights: np.ndarray, seen: np.ndarray, steps: np.ndarray, feat
     seen[-1] += len(klass)
 
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers spread evenly, different ones staying different."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def counted_names(code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(places of words not said again, places of rare words, names of what is counted for them).
+
+    ``code`` holds whole texts, each followed by 0. The names are, for all words not
+    said again, those of the pair with the word before, of that word with the own
+    class, and of both with the word before that; then those of the rare words.
+    """
+    before, earlier = np.zeros_like(code), np.zeros_like(code)
+    before[1:], earlier[2:] = code[:-1], code[:-2]
+    earlier[before == 0] = 0
+    fresh, rare = np.flatnonzero((code != 0) & (code != before)), np.flatnonzero(code < 0)
+    own = code[fresh].view(np.uint64)
+    names = []
+    for salt, context in ((0x9E3779B97F4A7C15, before), (0x3C6EF372FE94F82A, earlier)):
+        context = _mixed(context[fresh].view(np.uint64) + np.uint64(salt))
+        names += [_mixed(context + own), _mixed(context + (own & np.uint64(63)))]
+    return fresh, rare, np.concatenate([*names, _mixed(code[rare].view(np.uint64))])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with their first bytes together, then their second and so on."""
+    return len(values).to_bytes(8) + pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(raw: bytes, kind=np.int64) -> np.ndarray:
+    n = int.from_bytes(raw[:8])
+    plain = pa.decompress(raw[8:], 8 * n, "zstd")
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(8, n).T).view(kind).ravel()
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Replace each block's own counts of a range of names by those of all blocks."""
+    asks = [k for k, names in enumerate(table.column("names")) if names.is_valid]
+    names = [np.cumsum(_unpacked(table.column("names")[k].as_py(), np.uint64), dtype=np.uint64) for k in asks]
+    counts = table.column("counts").to_pylist()
+    if asks:
+        own = np.concatenate([_unpacked(counts[k]) if counts[k] is not None else np.zeros(len(n), np.int64) for k, n in zip(asks, names)])
+        _, place = np.unique(np.concatenate(names), return_inverse=True)
+        total = np.bincount(place, own).astype(np.int64)[place] if len(place) else own
+        for k, part in zip(asks, np.split(total, np.cumsum([len(n) for n in names])[:-1])):
+            counts[k] = _packed(part)
+    at = table.schema.get_field_index("counts")
+    table = table.set_column(at, table.schema.field(at), pa.array(counts, table.schema.field(at).type))
+    at = table.schema.get_field_index("names")
+    return table.set_column(at, table.schema.field(at), pa.nulls(len(table), table.schema.field(at).type))
+
+
 def _grouped(texts, most: int):
     """Lists of whole texts with about ``most`` tokens together."""
     some, size = [], 0
@@ -268,48 +337,81 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         share[r["class"]] = np.log10(r.n + 0.5 * (r.kinds + 1))
     share[[_END, _AGAIN]] = 0.0
     even = float(np.log10(n_all + 0.5 * (kinds + 1)))
+    end_value = float(np.log10(ends + 0.5))
     common = _frequent(counts)
     frequent = context.broadcast([bytes(r.word) for r in common])
-    known = context.broadcast(np.log10(np.array([0.5, *(r.n + 0.5 for r in common)])))
+    known = context.broadcast(np.array([0.5, *(r.n + 0.5 for r in common)]))
     weights = context.broadcast(_train(training, frequent))
+    size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    bits = max(4, (size // _RANGE_BYTES).bit_length())
+    limits = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    kind = rows.schema["id"].dataType.simpleString()
 
-    def score(batches):
+    def block(number: int, held: bool, some: list, id_type: pa.DataType) -> pa.RecordBatch:
+        """The texts of a block in one row, and a row for each range of names in it."""
+        ids, sizes, fit, code = zip(*some)
+        code = np.concatenate(code)
+        names, found = np.unique(counted_names(code)[2], return_counts=True)
+        cuts = np.searchsorted(names, limits)
+        none = [None] * (len(cuts) + 1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number] * (len(none) + 1), pa.int64()), pa.array([*range(len(none)), (number + (number >> 33)) % len(none)], pa.int32()),
+             pa.array([*(_packed(np.diff(n, prepend=np.uint64(0))) for n in np.split(names, cuts)), None], pa.binary()),
+             pa.array([*(none if held else map(_packed, np.split(found, cuts))), None], pa.binary()),
+             pa.array([*none, held], pa.bool_()), pa.array([*none, list(chain.from_iterable(ids))], pa.list_(id_type)),
+             pa.array([*none, np.concatenate(sizes).tobytes()], pa.binary()), pa.array([*none, np.concatenate(fit).tobytes()], pa.binary()),
+             pa.array([*none, _packed(code)], pa.binary())],
+            ["block", "range", "names", "counts", "held_out", "ids", "sizes", "fit", "code"])
+
+    def read(batches):
         codes, number = WordCodes(frequent.value), TaskContext.get().partitionId() << 33
+        waiting, id_type = {False: [], True: []}, None
         for arrow in batches:
+            id_type = arrow.schema.field("id").type
             table = zip(arrow.column("id").to_pylist(), arrow.column("held_out").to_pylist(), map(tokens, texts_of(arrow.column("text"))))
             for some in _grouped(table, 8 * _TOKENS_AT_ONCE):
-                texts = [t for _, _, t in some]
-                batch = Batch(texts, codes)
+                batch = Batch([t for _, _, t in some], codes)
                 fit = np.concatenate([
                     log_probability(weights.value, batch.features[:, at:at + _TOKENS_AT_ONCE], batch.klass[at:at + _TOKENS_AT_ONCE])
                     for at in range(0, len(batch.klass), _TOKENS_AT_ONCE)]).astype(np.float64) / np.log(10)
-                count = np.where(batch.rank > 0, known.value[batch.rank], 0.0)
-                fresh = batch.word & (batch.klass != _AGAIN)
-                at = batch.first
-                rare = batch.word & (batch.rank == 0)
-                missing = [[t[k] for k in np.flatnonzero(r[:-1])] for t, r in zip(texts, np.split(rare, batch.last[:-1] + 1))]
-                again = [(~f[r]).tolist() for f, r in zip(np.split(fresh, batch.last[:-1] + 1), np.split(rare, batch.last[:-1] + 1))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(number, number + len(some))), pa.array([i for i, _, _ in some], arrow.schema.field("id").type),
-                     pa.array([h for _, h, _ in some], pa.bool_()), pa.array(batch.last - at + 1),
-                     pa.array(np.add.reduceat((batch.rank > 0).astype(np.int64), at)),
-                     pa.array(np.add.reduceat(count, at)), pa.array(np.add.reduceat(fit + fresh * (count - share[batch.klass]), at)),
-                     pa.array(missing, pa.list_(pa.binary())), pa.array(again, pa.list_(pa.bool_()))],
-                    ["row", "id", "held_out", "n_tokens", "n_known", "counted", "modelled", "missing", "again"])
-                number += len(some)
-
-    kind = rows.schema["id"].dataType.simpleString()
-    scored = stored(rows.mapInArrow(score, f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, counted double, "
-                                           "modelled double, missing array<binary>, again array<boolean>"), "language_model")
-    pairs = scored.select("row", F.explode(F.arrays_zip("missing", "again")).alias("m")).select("row", "m.missing", "m.again")
-    value = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
-    rare = (pairs.join(counts.select(F.col("word").alias("missing"), "n"), "missing", "left").groupBy("row")
-            .agg(F.sum(value).alias("value"), F.sum(F.when(F.col("again"), 0.0).otherwise(value)).alias("fresh"),
-                 F.count("n").alias("known")))
-    end_value = float(np.log10(ends + 0.5))
-    return scored.drop("missing", "again").join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(n_all).cast("long").alias("train_tokens"),
-        (F.col("counted") + F.coalesce("value", F.lit(0.0)) + end_value - F.col("n_tokens") * even).alias("base_score"),
-        (F.col("modelled") + F.coalesce("fresh", F.lit(0.0))).alias("score"))
+                sizes, fit, out = batch.last - batch.first + 1, np.add.reduceat(fit, batch.first), np.array([h for _, h, _ in some])
+                for held, wait in waiting.items():
+                    if (these := out == held).any():
+                        wait.append(([i for i, h, _ in some if h == held], sizes[these], fit[these], batch.code[np.repeat(these, sizes)]))
+                    if sum(len(w[-1]) for w in wait) >= _BLOCK_TOKENS:
+                        yield block(number, held, wait, id_type)
+                        number += 1
+                        wait.clear()
+        for held, wait in waiting.items():
+            if wait:
+                yield block(number, held, wait, id_type)
+                number += 1
+
+    def score(table: pa.Table) -> pa.Table:
+        table = table.sort_by("range")
+        texts = next(k for k, code in enumerate(table.column("code")) if code.is_valid)
+        ids, held, sizes, fit, code = (table.column(c)[texts] for c in ("ids", "held_out", "sizes", "fit", "code"))
+        sizes, fit, code = np.frombuffer(sizes.as_py(), np.int64), np.frombuffer(fit.as_py()), _unpacked(code.as_py())
+        fresh, rare, names = counted_names(code)
+        _, place = np.unique(names, return_inverse=True)
+        found = np.concatenate([_unpacked(c.as_py()) for c in table.column("counts") if c.is_valid])[place]
+        pair, after, apart, after_apart = found[:4 * len(fresh)].reshape(4, -1)
+        count = known.value[np.where(code > 0, code >> 6, 0)]
+        count[rare] += found[4 * len(fresh):]
+        within = count[fresh] / 10 ** share[code[fresh] & 63]
+        within = (apart + SMOOTHING * within) / (after_apart + SMOOTHING)
+        within = (pair + SMOOTHING * within) / (after + SMOOTHING)
+        value = np.zeros(len(code))
+        value[fresh] = np.log10(within)
+        word, start = code != 0, np.cumsum(sizes) - sizes
+        return pa.table({
+            id_col: ids.values, "held_out": pa.array([held.as_py()] * len(sizes), pa.bool_()), "n_tokens": sizes,
+            "n_known": np.add.reduceat((word & (count > 0.5)).astype(np.int64), start) + int(ends > 0),
+            "train_tokens": np.full(len(sizes), n_all, np.int64),
+            "base_score": np.add.reduceat(np.where(word, np.log10(count), end_value), start) - sizes * even,
+            "score": fit + np.add.reduceat(value, start)})
+
+    blocks = rows.mapInArrow(read, schema := f"block long, range int, names binary, counts binary, held_out boolean, ids array<{kind}>, "
+                                             "sizes binary, fit binary, code binary")
+    return blocks.groupBy("range").applyInArrow(_add_up, schema).groupBy("block").applyInArrow(
+        score, f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
