@@ -205,6 +205,17 @@ def test_page_text_is_the_article_only():
     assert [html_text.main_text(p, {}) for p in ("", "<", "a < b <i>c</i>", "<p>a<p>b", "<nav>x</nav>")] == ["", "<", "a < b c", "a\nb", ""]
 
 
+def test_names_around_an_article_do_not_hide_it():
+    page = """<body class="search no-sidebar"><div class="has-sidebar"><article class="post comment-open"><p>Good words</p>
+        <div class="share">tell all</div><div class="comment-list">first</div></article></div></body>"""
+    assert html_text.main_text(page, {}) == "Good words"
+    inside = '<div class="widget"><article><p>Good words</p><div class="share">tell all</div></article></div>'
+    found = html_text.container_words(inside)
+    assert found == {("div widget", True): 4, ("article", True): 2}
+    assert html_text.main_text(inside, {}) == ""
+    assert html_text.main_text(inside, {"div widget": 1.0}) == "Good words"
+
+
 def test_pages_with_odd_rows(spark):
     rows = [(1, "u", "<article><p>Good words</p></article>", "x"), (1, "u", None, "x"), (None, None, "", None)]
     found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))

@@ -8,7 +8,9 @@ page's text.
 What a container's words are worth is learned from pages that mark their content
 with ``<article>`` or ``<main>``: for each kind of container, the share of its
 words that lies inside the mark. Kinds too rare to judge fall back on what their
-names say, and nameless ones on the container around them.
+names say, and nameless ones on the container around them. Within a mark, where pages
+keep share buttons and comments too, names say what is apart, unless containers of
+that kind are seen to hold marked content.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,14 +40,19 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 BLOCKS = frozenset("""address article aside blockquote body br caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section
     summary table tbody td tfoot th thead title tr ul""".split())
-#: Elements and words in class, id or role that name something other than the article.
+#: Elements and names in class, id or role that stand for something other than the article.
 APART = frozenset("""ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs button
     comment comments consent cookie cookies copyright dialog disqus footer form gdpr head header masthead menu
     modal nav navbar navigation newsletter notice pagination popup promo promoted promotion recommended related
     replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar
     widget aside complementary contentinfo alert""".split())
+#: Parts of a name that only say where or in what form: site-footer is a footer, no-sidebar is no sidebar.
+_FORMS = frozenset("""area bar block bottom box buttons container content global inner left links list main outer page
+    primary right secondary section site top wrap wrapper""".split())
 _CONTAINERS = frozenset("article main nav aside footer header form section div head body menu dialog ul ol table".split())
 _MARKS = frozenset(["article", "main"])
+#: Elements that hold the article whatever their class says.
+_WHOLE = _MARKS | {"html", "body"}
 
 _TAG_COST = 0.01
 #: Words that a kind of container needs in labelled pages before its share is trusted.
@@ -52,9 +60,16 @@ _ENOUGH = 50
 
 
 def _kind(name: str, rest: str) -> str:
-    """The element with the words of its class, id and role, without digits."""
+    """The element with the names in its class, id and role, without digits."""
     named = " ".join(a or b or c for a, b, c in _NAMES.findall(rest)) if "=" in rest else ""
-    return " ".join([name, *sorted(set(re.findall(r"[a-z]+", named.lower())))])
+    return " ".join([name, *sorted({n.strip("-_") for n in re.sub(r"\d+", "", named.lower()).split()} - {""})])
+
+
+@lru_cache(maxsize=100_000)
+def _apart(kind: str) -> bool:
+    """Whether the names of a kind of container say that it is not part of the article."""
+    names = [set(re.split("[-_]+", name)) for name in kind.split(" ")]
+    return _WHOLE.isdisjoint(names[0]) and any(parts & APART and parts <= APART | _FORMS for parts in names)
 
 
 def _walk(page: str):
@@ -77,19 +92,30 @@ def _walk(page: str):
 
 
 def container_words(page: str) -> Counter:
-    """Words by (kind of innermost container, inside the marked content or not); empty without a mark."""
+    """Words by (kind of container, inside the marked content or not); empty without a mark.
+
+    Words count for their innermost container, and for every container around the mark
+    whose name says that it is apart.
+    """
     found, marked = Counter(), False
     for around, text, _ in _walk(page):
         if text is not None and around:
-            inside = any(kind.split(" ", 1)[0] in _MARKS for kind in around)
+            mark = next((k for k, kind in enumerate(around) if kind.split(" ", 1)[0] in _MARKS), None)
+            inside, words = mark is not None, len(text.split())
             marked |= inside
-            found[around[-1], inside] += len(text.split())
+            for kind in {kind for kind in around[:mark] if _apart(kind)}:
+                found[kind, inside] += words
+            if not _apart(around[-1]):
+                found[around[-1], inside] += words
     return found if marked else Counter()
 
 
 def _worth(around: tuple[str, ...], learned: dict[str, float]) -> float:
-    """What a word inside these containers adds to a run; nothing apart is ever gained."""
-    if any(APART.intersection(kind.split(" ")) for kind in around):
+    """What a word inside these containers adds to a run.
+
+    Nothing is gained in a container named as apart, unless most words in its kind are content.
+    """
+    if any(_apart(kind) and learned.get(kind, -1.0) <= 0 for kind in around):
         return -0.1
     return next((learned[kind] for kind in reversed(around) if kind in learned), 0.5)
 
