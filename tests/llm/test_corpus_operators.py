@@ -216,6 +216,16 @@ def test_names_around_an_article_do_not_hide_it():
     assert html_text.main_text(inside, {"div widget": 1.0}) == "Good words"
 
 
+def test_rare_containers_keep_their_learned_weight(spark):
+    menu = " ".join(["link"] * 60)
+    rows = [(k, "u", f'<div class="{name}">{menu}</div><article>{"Good words " * 50}</article>') for k, name in enumerate(["abc", "def", "ghi"])]
+    rows += [(9, "u", '<div class="ghi">link</div><p>Plain text</p>'), (10, "u", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = {**dict.fromkeys(range(3), " ".join(["Good words"] * 50)), 9: "Plain text", 10: ""}
+    for most in (1, 5000):
+        assert {r.page_id: r.text for r in html_text.extract_text(pages, most=most).collect()} == want
+
+
 def test_pages_with_odd_rows(spark):
     rows = [(1, "u", "<article><p>Good words</p></article>", "x"), (1, "u", None, "x"), (None, None, "", None)]
     found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.encoding import texts_of
+from venuelens.llm.words import stored
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -147,10 +148,10 @@ def main_text(page: str, learned: dict[str, float]) -> str:
     return "\n".join(b for b in blocks if b)
 
 
-def container_weights(pages: DataFrame, html_col: str = "html", most: int = 5000) -> dict[str, float]:
-    """What words are worth in each kind of container, from 1 (content) to -1.
+def container_weights(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """(kind, n, weight): what words are worth in each kind of container, from 1 (content) to -1.
 
-    Counts cover every page that marks its content; the ``most`` common kinds are kept.
+    Counts cover every page that marks its content, and every kind with enough words.
     """
 
     def count(batches):
@@ -165,26 +166,55 @@ def container_weights(pages: DataFrame, html_col: str = "html", most: int = 5000
 
     words = pages.select(pages[html_col].cast("string").alias("html")).mapInArrow(
         count, "kind string, inside boolean, words long")
-    shares = (words.groupBy("kind").agg(F.sum("words").alias("n"), F.sum(F.when(F.col("inside"), F.col("words")).otherwise(0)).alias("within"))
-              .where(F.col("n") >= _ENOUGH).orderBy(F.desc("n"), "kind").limit(most).collect())
-    return {r.kind: 2 * r.within / r.n - 1 for r in shares}
+    within = F.sum(F.when(F.col("inside"), F.col("words")).otherwise(0))
+    return (words.groupBy("kind").agg(F.sum("words").alias("n"), within.alias("within")).where(F.col("n") >= _ENOUGH)
+            .select("kind", "n", (2 * F.col("within") / F.col("n") - 1).alias("weight")))
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def _with_rare_weights(rows: DataFrame, weights: DataFrame, common: dict[str, float]) -> DataFrame:
+    """``rows`` with the weights of those kinds in each page that are not among the ``common`` ones."""
+
+    def others(batches):
+        for batch in batches:
+            for key, page in zip(batch.column("key").to_pylist(), texts_of(batch.column("html"))):
+                kinds = sorted({kind for around, _, _ in _walk(page) for kind in around[-1:]}.difference(common))
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(kinds), pa.string()), pa.array(kinds, pa.string())], ["key", "kind"])
+
+    keyed = rows.withColumn("key", F.sha2("html", 256))
+    found = (keyed.select("key", "html").mapInArrow(others, "key string, kind string").distinct().join(weights, "kind")
+             .groupBy("key").agg(F.collect_list("kind").alias("kinds"), F.collect_list("weight").alias("weights")))
+    return keyed.join(found, "key", "left").drop("key")
+
+
+def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+                 most: int = 5000) -> DataFrame:
     """(``id_col``, ``url_col``, text) of every row of ``pages``.
 
+    The weights of the ``most`` common kinds of container are at hand in every task;
+    those of any others are joined to the pages that have them.
+
     A null or empty page, or one without an article, has an empty text; repeated
     rows are read one by one. Other columns are ignored.
     """
-    learned = pages.sparkSession.sparkContext.broadcast(container_weights(pages, html_col))
+    weights = stored(container_weights(pages, html_col), "html_text")
+    common = {r.kind: r.weight for r in weights.orderBy(F.desc("n"), "kind").limit(most + 1).collect()}
+    more = len(common) > most
+    if more:
+        common.popitem()
+    learned = pages.sparkSession.sparkContext.broadcast(common)
     rows = pages.select(pages[id_col].alias("id"), pages[url_col].cast("string").alias("url"), pages[html_col].cast("string").alias("html"))
+    kind = rows.schema["id"].dataType.simpleString()
+    if more:
+        rows = _with_rare_weights(rows, weights.select("kind", "weight"), common)
 
     def extract(batches):
         for batch in batches:
-            found = [main_text(page, learned.value) for page in texts_of(batch.column("html"))]
+            own = ([dict(zip(k or (), w or ())) for k, w in zip(batch.column("kinds").to_pylist(), batch.column("weights").to_pylist())]
+                   if more else [{}] * len(batch))
+            found = [main_text(page, {**learned.value, **rare} if rare else learned.value)
+                     for page, rare in zip(texts_of(batch.column("html")), own)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("url"), pa.array(found, pa.string())], ["id", "url", "text"])
 
-    kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(extract, f"id {kind}, url string, text string").withColumnsRenamed(
         {"id": id_col, "url": url_col})
