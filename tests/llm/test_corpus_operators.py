@@ -240,6 +240,13 @@ def test_quality_agrees_with_held_out_labels(spark, data_root):
     assert kept[1] > 0.98 and kept[0] < 0.15
 
 
+def test_labellers_abstain_on_texts_too_short_to_measure():
+    """The first text is deliberately corrupted, made up for the test."""
+    assert quality.votes("That*** atly.###") == quality.votes("") == "000000"
+    assert quality.votes("plain words about a river and the old bridge that crosses it") == "+++++0"
+    assert np.isfinite(quality.features("That*** atly.###")).all()
+
+
 def test_quality_of_odd_rows(docs, empty):
     assert quality.quality_scores(docs).count() == docs.count()
     assert quality.drop_low_quality(docs).columns == docs.columns

@@ -46,11 +46,11 @@ _CLASS[128:] = ord("a")
 
 
 def measures(text: str) -> list[float]:
-    """The labellers' measurements, in their order; all zero for a text of few words."""
+    """The labellers' measurements, in their order; not a number where the text has too few words."""
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
     if len(words) < FEWEST_WORDS:
-        return [0.0] * len(LABELLERS)
+        return [float("nan")] * len(LABELLERS)
     repeated = [1 - len(set(part)) / len(part) for k in range(0, len(words), 100) if len(part := words[k:k + 100]) >= 50]
     line = b" %b " % b" ".join(words).translate(_SYMBOLS)
     return [len(raw.translate(None, _PLAIN)) / len(raw),
@@ -58,11 +58,11 @@ def measures(text: str) -> list[float]:
             sum(map(eq, words, words[1:])) / len(words),
             line.count(b" # ") / len(words),
             line.count(b"## ") / len(words),
-            sum(repeated) / len(repeated) if repeated else 0.0]
+            sum(repeated) / len(repeated) if repeated else float("nan")]
 
 
 def votes(text: str) -> str:
-    """One character per labeller: + good, - bad, 0 abstains."""
+    """One character per labeller: + good, - bad, 0 abstains, as on what was not measured."""
     return "".join("+" if m <= good else "-" if m >= bad else "0"
                    for m, (_, good, bad) in zip(measures(text), LABELLERS))
 
@@ -101,7 +101,7 @@ def features(text: str) -> np.ndarray:
         out[:BUCKETS - 8] = np.sqrt(np.bincount(triples, minlength=BUCKETS - 8))
         out /= np.linalg.norm(out)
     for k, (m, (_, good, bad)) in enumerate(zip(measures(text), LABELLERS)):
-        out[BUCKETS - 8 + k] = min(1.0, max(0.0, (m - good) / (bad - good)))
+        out[BUCKETS - 8 + k] = 0.0 if np.isnan(m) else min(1.0, max(0.0, (m - good) / (bad - good)))
     return out
 
 
