@@ -152,6 +152,13 @@ def test_near_copies_share_a_group_and_one_stays(docs, empty):
     assert simhash.near_copy_groups(empty).count() == simhash.drop_near_copies(empty).count() == 0
 
 
+def test_unlike_documents_with_one_id_both_stay(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(str(rng.random()) for _ in range(80)) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (1, b), (2, b), (3, c), (1, a), (None, c)], "doc_id long, text string")
+    assert Counter(map(tuple, simhash.drop_near_copies(docs).collect())) == Counter([(1, a), (1, b), (3, c)])
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 200)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))

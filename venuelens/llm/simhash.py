@@ -23,7 +23,7 @@ from itertools import accumulate, combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.components import components
@@ -256,22 +256,21 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      shingle: int = 3, radius: int = 3) -> DataFrame:
     """One row of ``docs`` for each group, with all its columns: the one with the smallest id.
 
-    A row without an id stays only where its whole group has none. Of several
-    rows with the id that stays, one is kept.
+    A row without an id stays only where its whole group has none. Of several rows
+    with the id that stays, one is kept in each group.
     """
     hashed, groups = _grouped(docs, id_col, text_col, shingle, radius)
-
-    def pick(id_: Column, root: Column) -> Column:
-        return F.coalesce(id_.cast("string"), F.concat(F.lit("group "), root.cast("string")))
-
-    kept = groups.select(pick(F.col("component_id"), F.col("root")).alias("pick")).distinct()
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    named = docs.where(docs[id_col].isNotNull()).select(row, docs[id_col].cast("string").alias("pick"))
-    stay = named.join(kept, "pick", "left_semi").dropDuplicates(["pick"])
-    if hashed.where(F.col("id").isNull()).isEmpty():
+    rows = docs.select(row, docs[id_col].alias("id"), docs[text_col].alias("text"))
+    stay = (rows.where("id is not null").select("row", "id")
+            .join(groups.select(F.col("component_id").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]).select("row"))
+    # An id names its group unless it is null or unlike texts share it; then the text must.
+    unclear = (hashed.groupBy("id").agg(F.min("bits").alias("least"), F.max("bits").alias("most"))
+               .where("id is null or least <> most").select(F.col("id").alias("unclear")))
+    if unclear.isEmpty():
         return stay.select("row.*")
-    nameless = fingerprints(docs.where(docs[id_col].isNull()).select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("id"), docs[text_col].alias("text")), "id", "text", shingle)
-    rest = (nameless.join(groups, "bits").where(F.col("component_id").isNull())
-            .select(F.col("id").alias("row"), pick(F.lit(None), F.col("root")).alias("pick")).dropDuplicates(["pick"]))
-    return stay.unionByName(rest).select("row.*")
+    named = F.col("row").getField(id_col)
+    unnamed = fingerprints(rows.join(unclear, F.col("id").eqNullSafe(F.col("unclear")), "left_semi").select(
+        F.col("row").alias("id"), "text"), "id", "text", shingle).withColumnRenamed("id", "row")
+    rest = unnamed.join(groups, "bits").where(named.eqNullSafe(F.col("component_id"))).dropDuplicates(["root"]).select("row")
+    return stay.join(unclear, named == F.col("unclear"), "left_anti").unionByName(rest).select("row.*")
