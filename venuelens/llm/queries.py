@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import (decontamination, exact_dedup, html_text, language_model, packing, quality, repeats, simhash,
-                           token_counts, token_matrices)
+from venuelens.llm import (decontamination, exact_dedup, html_text, language_model, merge_replay, packing, quality,
+                           repeats, simhash, source_divergence, token_counts, token_matrices)
 from venuelens.llm.words import read_corpus
 
 
@@ -75,3 +75,16 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is by a model of the others; a fifth is held out."""
     docs = read_corpus(spark, folder, "documents")
     return language_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    encoded = merge_replay.encode_texts(read_corpus(spark, folder, "documents"), ranks)
+    return merge_replay.decode_ids(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ, and the words that set each apart."""
+    return source_divergence.source_divergence(read_corpus(spark, folder, "documents"), least=3, most=200)
