@@ -7,8 +7,8 @@ import re
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from venuelens.llm import source_divergence
 
@@ -53,11 +53,10 @@ def _recount(rows: list[tuple], least: int, most: int) -> set[tuple]:
     return result
 
 
-@pytest.mark.parametrize("digest", [F.xxhash64, lambda term: F.xxhash64(term) % 20], ids=["wide", "colliding"])
-def test_equals_recount(spark, monkeypatch, digest):
-    monkeypatch.setattr(source_divergence, "_CELLS", 50)
+@pytest.mark.parametrize("bits", [64, 4], ids=["wide", "colliding"])
+def test_equals_recount(spark, bits):
     rows = _rows()
-    found = source_divergence.source_divergence(spark.createDataFrame(rows, SCHEMA).repartition(4), most=7, digest=digest)
+    found = source_divergence.source_divergence(spark.createDataFrame(rows, SCHEMA).repartition(4), most=7, digest_bits=bits)
     assert found.columns == ["lang", "source", "part", "item", "value", "rank"]
     listed = [tuple(r) for r in found.collect()]
     assert len(listed) == len(set(listed))
@@ -69,7 +68,6 @@ def test_empty_table(spark):
 
 
 def test_shares_of_very_large_counts():
-    import numpy as np
     counts, total = [0, 5, 10**15, 4 * 10**15], 4 * 10**15 + 7
     found = source_divergence._shares(np.array(counts), np.array(total))
     assert found.tolist() == [1 + 10**9 * n // total for n in counts]

@@ -28,9 +28,9 @@ from venuelens.llm.encoding import texts_of
 #: How texts are split before merging: contractions, letters, digits, symbols, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose new words are merged together.
-_BLOCK = 16_000_000
+_BLOCK = 8_000_000
 #: Remembered pieces and words of each worker, and the longest that are kept, in characters.
-_MOST, _LONGEST = 800_000, 64
+_MOST, _LONGEST = 600_000, 64
 
 
 def read_ranks(path: str) -> bytes:
