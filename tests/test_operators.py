@@ -9,6 +9,7 @@ import math
 import random
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -323,3 +324,24 @@ def test_top_n_settles_ties_at_the_cut_by_item(spark, block):
     got = [tuple(r) for r in factorization.top_n(model, 3, wanted, block).orderBy("rank").collect()]
     assert got == [(5, 1, 9, 4.0), (5, 2, 1, 3.0), (5, 3, 2, 3.0)]
     assert factorization.top_n(model, 3, None, block).count() == 6
+
+
+def test_top_n_equals_scoring_every_item(spark):
+    rng = np.random.default_rng(5)
+    model = SimpleNamespace(**{side: spark.createDataFrame(
+        [(int(i), [float(x) for x in f]) for i, f in enumerate(rng.integers(-3, 4, (many, 3)) * scale)], "id int, features array<float>")
+        for side, many, scale in (("userFactors", 30, 1), ("itemFactors", 200, 1))})
+    items, users = (np.array([r["features"] for r in side.orderBy("id").collect()]) for side in (model.itemFactors, model.userFactors))
+    expected = {(u, rank, i) for u, scores in enumerate(users @ items.T)
+                for rank, i in enumerate(sorted(range(200), key=lambda i: (-scores[i], i))[:7], 1)}
+    assert {tuple(r)[:3] for r in factorization.top_n(model, 7, None, 16).collect()} == expected
+
+
+def test_lists_close_to_items_with_short_factors():
+    lists = factorization.TopLists(np.array([4], np.int32), np.array([[1.0, 0.0]], np.float32), 2)
+    lists.offer(np.array([1, 2, 3], np.int32), np.array([[5, 0], [4, 0], [3, 0]], np.float32))
+    lists.offer(np.array([9, 0], np.int32), np.array([[4, 0], [4, 0]], np.float32))
+    assert lists.rows().to_pydict() == {"user": [4, 4], "item": [1, 0], "score": [5.0, 4.0]}
+    before = lists.items
+    lists.offer(np.array([8], np.int32), np.array([[3, 0]], np.float32))
+    assert lists.items is before and len(lists.rows()) == 2

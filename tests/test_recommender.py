@@ -44,6 +44,19 @@ def test_candidates_are_the_best_scores_in_order(recommender):
         assert [r["score"] for r in rows] == pytest.approx(best, abs=1e-4)
 
 
+def test_report_has_its_figures_as_text(spark, recommender, splits):
+    row = recommender.report.first()
+    parts = Counter(r["split"] for r in splits)
+    assert (row["training_rows"], row["validation_rows"], row["test_rows"]) == (parts["train"], parts["validation"], parts["test"])
+    *counts, model = row["lines"]
+    assert counts == [f"no of training Data = {parts['train']}", f"no of validation Data = {parts['validation']}",
+                      f"no of Test Data = {parts['test']}"]
+    assert model.split("\n") == ["Best Model has following features:-", "lambda = 0.100000,", "Rank = 8,", "Iterations= 10,",
+                                 f"RMSE on Test={row['test_rmse']:.6f}"]
+    saved = [r["value"] for r in spark.read.text(f"{recommender.root}/model_information").collect()]
+    assert saved == [*counts, *model.split("\n")]
+
+
 def test_coverage_explains_the_number_of_answers(recommender):
     answers = Counter(r["request_id"] for r in recommender.recommend_for_requests().collect())
     rows = recommender.request_coverage().collect()

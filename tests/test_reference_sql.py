@@ -6,10 +6,12 @@ import duckdb
 import pytest
 
 from tests.conftest import sorted_rows
-from venuelens.plans import popularity
-from venuelens.plans.popularity_sql import REFERENCE_SQL
+from venuelens.plans import discovery, discovery_sql, popularity, popularity_sql
 
-TABLES = ["businesses", "reviews", "checkins", "tips", "reviewers", "posts", "requests"]
+TABLES = ["businesses", "reviews", "checkins", "tips", "reviewers", "posts", "requests", "openings", "visits"]
+JOBS = [(getattr(jobs, name), sql) for jobs, statements in ((popularity, popularity_sql.REFERENCE_SQL),
+                                                            (discovery, discovery_sql.REFERENCE_SQL))
+        for name, sql in sorted(statements.items())]
 
 
 def duckdb_rows(folder: str, sql: str):
@@ -20,10 +22,9 @@ def duckdb_rows(folder: str, sql: str):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, data_root, name, scale):
+@pytest.mark.parametrize("job, sql", JOBS, ids=[job.__name__ for job, _ in JOBS])
+def test_job_matches_reference_sql(spark, data_root, job, sql, scale):
     folder = f"{data_root}/{scale}"
-    job = getattr(popularity, name)
     got = sorted_rows(job(spark, folder).collect())
-    want = sorted_rows(duckdb_rows(folder, REFERENCE_SQL[name]))
+    want = sorted_rows(duckdb_rows(folder, sql))
     assert got == want

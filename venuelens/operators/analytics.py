@@ -68,26 +68,28 @@ def business_star_drift(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
 def monthly_review_trend(reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Reviews and mean stars per restaurant and month, with a running total.
 
-    The running window is partitioned by restaurant over monthly rows (at
-    most twelve per year), never over raw reviews.
+    Reviews are summed up by month before they meet the restaurants, so a business with many
+    reviews sends a few rows from each task. The running window sees monthly rows only.
     """
-    monthly = (reviews.join(restaurants.select("business_id"), "business_id", "left_semi")
-               .groupBy("business_id", F.trunc("date", "month").alias("month"))
-               .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars")))
+    monthly = (reviews.groupBy("business_id", F.trunc("date", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"))
+               .join(restaurants.select("business_id").distinct(), "business_id"))
     w = (Window.partitionBy("business_id").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return monthly.withColumn("cumulative_reviews", F.sum("reviews").over(w))
 
 
 def tip_activity(accepted_tips: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Tips per restaurant over distinct accepted rows (repeats count once)."""
-    rows = (accepted_tips.join(restaurants.select("business_id"), "business_id", "left_semi")
-            .distinct())
-    per_user = rows.groupBy("business_id", "user_id").agg(
+    """Tips per restaurant over distinct accepted rows (repeats count once).
+
+    Like reviews, tips are summed up before they meet the restaurants.
+    """
+    per_user = accepted_tips.distinct().groupBy("business_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("likes").alias("likes"), F.max("date").alias("last"))
     return per_user.groupBy("business_id").agg(
         F.sum("n").alias("tips"), F.count(F.lit(1)).alias("tippers"),
-        F.sum("likes").cast("bigint").alias("likes"), F.max("last").alias("last_tip"))
+        F.sum("likes").cast("bigint").alias("likes"), F.max("last").alias("last_tip")).join(
+        restaurants.select("business_id").distinct(), "business_id")
 
 
 def reviewer_profiles(reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -196,6 +198,32 @@ def tip_sentiment_by_city(restaurants: DataFrame, rated_tips: DataFrame, sentime
                    for c in ("tips", "good_tips", "bad_tips", "good_reviews", "bad_reviews")]))
 
 
+def trending(monthly: DataFrame, restaurants: DataFrame, n: int) -> DataFrame:
+    """Each city's ``n`` restaurants that grow fastest against their own earlier months.
+
+    ``monthly`` has (business_id, measure, month, rows). A restaurant's months run from its
+    first to the measure's last, and a month without rows counts 0. Growth is the median of
+    the latest three months over the mean of those before, one being added to both; a single
+    unusual month so decides nothing. Empty months are counted, never made.
+    """
+    monthly = monthly.join(restaurants.select("business_id", "name", "city_key"), "business_id").withColumn(
+        "month", (F.year("month") * 12 + F.month("month")).cast("int"))
+    last = monthly.groupBy("measure").agg(F.max("month").alias("last"))
+
+    def latest(back: int):
+        return F.coalesce(F.sum(F.when(F.col("month") == F.col("last") - back, F.col("rows"))), F.lit(0))
+
+    grown = (monthly.join(last, "measure").groupBy("measure", "city_key", "business_id", "name", "last")
+             .agg(F.min("month").alias("first"), F.sum("rows").alias("total"),
+                  F.array_sort(F.array(*(latest(back) for back in range(3)))).alias("latest"))
+             .withColumn("months", F.col("last") - 2 - F.col("first")).where(F.col("months") > 0)
+             .withColumn("recent", F.col("latest")[1].cast("double"))
+             .withColumn("earlier", (F.col("total") - F.aggregate("latest", F.lit(0).cast("bigint"), lambda a, b: a + b)) / F.col("months"))
+             .withColumn("growth", F.round((F.col("recent") + 1) / (F.col("earlier") + 1), 9)).where(F.col("growth") > 1))
+    return rank_within(grown, ["city_key", "measure"], n, [F.desc("growth"), F.desc("total"), F.asc("business_id")]).select(
+        "city_key", "measure", "rank", "business_id", "name", "recent", "earlier", "growth")
+
+
 # Sketch settings. An HLL sketch with 2^14 buckets stays in its exact coupon
 # mode up to about 1,500 distinct values and then estimates with ~0.8%
 # relative standard error; the quantile sketch's rank error is 1/1000.

@@ -8,13 +8,14 @@ ratings.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions import round_stars
 from venuelens.operators.features import hash_split
+from venuelens.operators.indexing import global_row_number
 
 RANK, MAX_ITER, REG, SEED = 8, 10, 0.1, 42
 SPLITS = ["train", "validation", "test"]
@@ -75,33 +76,71 @@ def score_split(model: ALSModel, rows: DataFrame, mean_rating: float) -> DataFra
         F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean_rating), 2))).alias("baseline_rmse"))
 
 
+class TopLists:
+    """The ``n`` best items of some users, kept up while blocks of items pass by."""
+
+    def __init__(self, ids: np.ndarray, factors: np.ndarray, n: int):
+        self.ids, self.factors, self.n = ids, factors, n
+        self.lengths = np.linalg.norm(factors, axis=1)
+        self.items = [np.empty(0, np.int32)] * len(ids)
+        self.scores = [np.empty(0, np.float32)] * len(ids)
+        self.last = np.full(len(ids), -np.inf, np.float32)  # what an item must reach to enter a full list
+
+    def offer(self, items: np.ndarray, factors: np.ndarray) -> None:
+        """Enter what belongs in the lists. Users whose list no item can enter are passed over."""
+        longest = np.linalg.norm(factors, axis=1).max()
+        open_ = np.flatnonzero(self.last <= self.lengths * longest * 1.0001 + 1e-6)  # with room for rounding
+        score = np.zeros((len(open_), len(items)), np.float32)
+        for weight, factor in zip(self.factors[open_].T, factors.T):
+            score += np.outer(weight, factor)
+        for user, row in zip(open_, score):
+            better = row >= self.last[user]
+            if better.any():
+                found, points = np.append(self.items[user], items[better]), np.append(self.scores[user], row[better])
+                top = np.lexsort((found, -points))[:self.n]
+                self.items[user], self.scores[user] = found[top], points[top]
+                if len(top) == self.n:
+                    self.last[user] = self.scores[user][-1]
+
+    def rows(self) -> pa.RecordBatch:
+        users = np.repeat(self.ids, [len(items) for items in self.items])
+        return pa.RecordBatch.from_arrays([pa.array(users), pa.array(np.concatenate(self.items)), pa.array(np.concatenate(self.scores))],
+                                          ["user", "item", "score"])
+
+
 def top_n(model: ALSModel, n: int, users: DataFrame | None = None, block: int = 4096) -> DataFrame:
     """user, rank, item, score: each user's n best items, ties to the smaller item.
 
-    Users and items meet in blocks, and each pair of blocks passes on n items per
-    user at most. Equal scores at the cut are settled there too, which ALS's own
-    recommendation leaves to chance.
+    Blocks of users meet blocks of items, those with the longest factors first. A score is at
+    most the product of both factors' lengths, so a user's list is soon closed to the rest.
+    A task passes on at most n items per user, however many blocks of items it has seen.
     """
     wanted = model.userFactors if users is None else model.userFactors.join(
         users.select(F.col("user").alias("id")).distinct(), "id", "left_semi")
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
+    ordered = global_row_number(model.itemFactors.withColumn("length", length), [F.desc("length"), F.asc("id")], "at")
+
+    def blocks(side: DataFrame, number: Column, name: str) -> DataFrame:
+        return side.groupBy(number.alias(f"{name}_block")).agg(F.collect_list(F.struct("id", "features")).alias(name))
 
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return (side.groupBy(F.floor(F.col("id") / block).alias("block"))
-                .agg(F.sort_array(F.collect_list(F.struct("id", "features"))).alias(name)).select(name))
+    def unpacked(column: pa.ListArray, row: int) -> tuple[np.ndarray, np.ndarray]:
+        members = column.slice(row, 1).flatten()
+        return members.field("id").to_numpy(), members.field("features").flatten().to_numpy().reshape(len(members), -1)
 
     def best(batches):
+        current, lists = None, None
         for batch in batches:
-            for many, goods in zip(batch["users"], batch["items"]):
-                items = np.array([g["id"] for g in goods], np.int32)
-                factors = np.array([g["features"] for g in goods], np.float32).T
-                for person in many:
-                    score = np.zeros(len(items), np.float32)
-                    for weight, factor in zip(np.asarray(person["features"], np.float32), factors):
-                        score += weight * factor
-                    top = np.lexsort((items, -score))[:n]
-                    yield pd.DataFrame({"user": np.int32(person["id"]), "item": items[top], "score": score[top]})
-
-    scored = blocks(wanted, "users").crossJoin(blocks(model.itemFactors, "items")).mapInPandas(
+            for row, users_block in enumerate(batch.column("users_block").to_pylist()):
+                if lists is None or users_block != current:
+                    if lists is not None:
+                        yield lists.rows()
+                    current, lists = users_block, TopLists(*unpacked(batch.column("users"), row), n)
+                lists.offer(*unpacked(batch.column("items"), row))
+        if lists is not None:
+            yield lists.rows()
+
+    items = blocks(ordered, F.floor((F.col("at") - 1) / block), "items").orderBy("items_block")
+    scored = blocks(wanted, F.floor(F.col("id") / max(1, block // 8)), "users").crossJoin(items).mapInArrow(
         best, "user int, item int, score float")
     order = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)

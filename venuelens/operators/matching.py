@@ -154,3 +154,37 @@ def match_posts(parsed: DataFrame, restaurants: DataFrame, fold_case: bool = Fal
             .join(restaurants.select("business_id", "name"), "business_id")
             .select("post_id", "user_id", "mention", "review_text", "clean_text",
                     "business_id", "name", F.col("distance").cast("int").alias("distance")))
+
+
+def similar_names(restaurants: DataFrame, max_distance: int) -> DataFrame:
+    """Names of one city that differ by ``max_distance`` edits at most, and names borne twice or more.
+
+    Returns (city_key, name_a, name_b, distance, restaurants_a, restaurants_b), each
+    unordered pair once with the smaller name first. Of two names within that distance, the
+    longer one has a piece that the other holds unchanged near its place, so only names that
+    share such a piece are compared. A piece's text is part of the key, which deals a big
+    city's names out to many tasks.
+    """
+    names = (restaurants.where(F.col("name").isNotNull()).groupBy("city_key", "name")
+             .agg(F.count(F.lit(1)).alias("restaurants")).withColumn("length", F.char_length("name")))
+    pieces = names.select("city_key", F.col("name").alias("longer"), "length", F.inline(_pieces(F.col("length"), max_distance))).select(
+        "city_key", "longer", "length", "piece", F.substr("longer", F.col("start") + 1, F.col("size")).alias("part"))
+    probes = (names.select("city_key", F.col("name").alias("other"), F.col("length").alias("own"), F.explode(
+                  F.sequence(F.col("length"), F.col("length") + max_distance)).alias("length"))
+              .select("*", F.inline(_pieces(F.col("length"), max_distance)))
+              .withColumn("at", F.explode(F.sequence(F.col("start") - max_distance, F.col("start") + max_distance)))
+              .where((F.col("at") >= 0) & (F.col("at") + F.col("size") <= F.col("own")))
+              .select("city_key", "other", "length", "piece", F.substr("other", F.col("at") + 1, F.col("size")).alias("part")).distinct())
+    pairs = (probes.join(pieces, ["city_key", "length", "piece", "part"]).where(F.col("longer") != F.col("other"))
+             .withColumn("distance", F.levenshtein("longer", "other", max_distance)).where(F.col("distance") >= 0)
+             .select("city_key", F.least("longer", "other").alias("name_a"), F.greatest("longer", "other").alias("name_b"), "distance")
+             .distinct())
+
+    def borne(name: str, count: str) -> DataFrame:
+        return names.select("city_key", F.col("name").alias(name), F.col("restaurants").alias(count))
+
+    chains = names.where(F.col("restaurants") > 1).select(
+        "city_key", F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("distance"),
+        F.col("restaurants").alias("restaurants_a"), F.col("restaurants").alias("restaurants_b"))
+    return (pairs.join(borne("name_a", "restaurants_a"), ["city_key", "name_a"])
+            .join(borne("name_b", "restaurants_b"), ["city_key", "name_b"]).select(*chains.columns).unionByName(chains))

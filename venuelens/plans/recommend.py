@@ -140,15 +140,16 @@ class Recommender:
             self.tuning[0], "rank int, reg_param double, max_iter int, validation_rmse double, "
                             "best boolean, test_rmse double")
 
+    @cached_property
     def report(self) -> DataFrame:
         counts = {r["split"]: r["count"] for r in self.splits.groupBy("split").count().collect()}
         best = next(r for r in self.tuning[0] if r["best"])
         lines = [f"no of training Data = {counts.get('train', 0)}",
                  f"no of validation Data = {counts.get('validation', 0)}",
                  f"no of Test Data = {counts.get('test', 0)}",
-                 "Best Model has following features:-",
-                 f"lambda = {best['reg_param']:.6f}", f"Rank = {best['rank']}",
-                 f"Iterations= {best['max_iter']}", f"RMSE on Test={best['test_rmse']:.6f}"]
+                 "Best Model has following features:-\n"
+                 f"lambda = {best['reg_param']:.6f},\nRank = {best['rank']},\n"
+                 f"Iterations= {best['max_iter']},\nRMSE on Test={best['test_rmse']:.6f}"]
         row = (counts.get("train", 0), counts.get("validation", 0), counts.get("test", 0),
                best["rank"], best["reg_param"], best["max_iter"], best["test_rmse"], lines)
         df = self.spark.createDataFrame([row], "training_rows bigint, validation_rows bigint, "
@@ -191,7 +192,7 @@ class Recommender:
 
     def recommend_for_requests(self, n: int = CANDIDATES, shown: int = SHOWN) -> DataFrame:
         self.post_ratings
-        self.report()
+        self.report
         self.recommendation_list(n)
         reqs = (self.request_users().where(F.col("user").isNotNull() & F.col("day").between(0, 6))
                 .select("request_id", "user", city_key(F.col("city")).alias("city_key"), "day"))
@@ -317,7 +318,7 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = CANDIDATES) ->
 
 
 def model_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    return Recommender(spark, data_dir, out).report()
+    return Recommender(spark, data_dir, out).report
 
 
 def recommendation_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -30,6 +30,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", L), ("user_id", S), ("city", S), ("day", I),
         ("requested_at", T.TimestampType())),
     "raw_feed": _schema(("feed_id", L), ("batch", I), ("line", S)),
+    "openings": _schema(
+        ("opening_id", L), ("name", S), ("city", S), ("categories", T.ArrayType(S)),
+        ("listed_at", T.TimestampType())),
+    "visits": _schema(("visit_id", L), ("business_id", S), ("checked_in_at", T.TimestampType())),
 }
 
 
