@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from venuelens.llm import (decontamination, exact_dedup, html_text, language_model, packing, quality, repeats, simhash,
+from venuelens.llm import (decontamination, encoding, exact_dedup, html_text, language_model, packing, quality, repeats, simhash,
                            token_counts, token_matrices)
 from venuelens.llm.components import components
 
@@ -285,3 +285,24 @@ def test_a_word_is_likelier_after_words_it_has_followed(spark):
     a, even = language_model.SMOOTHING, 30.5 / 61.5
     seen, unseen = ((n + a * (n + a * even) / (30 + a)) / (30 + a) for n in (30, 0))
     assert score[60] - score[61] == pytest.approx(np.log10(seen / unseen), abs=1e-5)
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<article><p>{'lead ' * 25}</p><div class=advert>{'buy ' * 300}</div><p>The end.</p></article>", f"{'lead ' * 25}".strip() + "\nThe end."),
+    ("<body><p class='share'>Share this<p>Real text<ul><li class=share>Tell<li>An item</ul>", "Real text\nAn item"),
+    ("<article>Before <svg class='i'/> between <svg><title>x</title></svg> after</article>", "Before between after"),
+    ("<article>Whole text</article><script>var code = 1;", "Whole text"),
+    ("<main><table><tr><td>One<td class=sidebar>no<tr><td>Two</table>Three</main>", "One\nTwo\nThree")],
+    ids=["long advert", "implied ends", "empty drawing", "open script", "cells"])
+def test_article_stays_whole(page, text):
+    assert html_text.main_text(page, {}) == text
+
+
+def test_extracting_from_an_empty_table(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_words_ending_in_letters_that_lower_case_makes_two():
+    name, texts = "word_bpe_49k.json", ["Kısa İ. son", "İ!", "Aİ... bİ,", "ß. ŉ! ǰ? ΐ."]
+    encoder = encoding.PieceEncoder(encoding.read_tokenizer(_tokenizer(name)))
+    assert [np.frombuffer(encoder.ids(t), "<u4").tolist() for t in texts] == _ids(name, texts)

@@ -130,7 +130,7 @@ class PieceEncoder:
         for piece in pieces:
             word = piece.rstrip(_SYMBOLS)
             text = word.decode("utf-8", "replace")
-            if word != piece and b"'" not in piece and text[-1:].isalnum():
+            if word != piece and b"'" not in piece and text.lower()[-1:].isalnum():
                 end = piece[len(word):]
                 cut.append((piece, word, end))
                 if end not in known:

@@ -29,7 +29,9 @@ from venuelens.llm.words import stored
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|template|noscript|textarea|iframe|svg|math|select|object)\b[^>]*+>.*?</(?P=raw)\s*>
+      | <(?:svg|math)\b(?:[^>"']|"[^"]*"|'[^']*')*?/>
+      | <(?P<raw>script|style|textarea|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
+      | <(?P<skip>template|noscript|svg|math|select|object)\b[^>]*+>.*?</(?P=skip)\s*>
       | <(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"'<]++|"[^"<]*+"|'[^'<]*+'|["'])*+)>
       | <[!?][^>]*+>
       | (?P<text>[^<]++|<)""", re.S | re.I | re.X)
@@ -41,6 +43,14 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 BLOCKS = frozenset("""address article aside blockquote body br caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section
     summary table tbody td tfoot th thead title tr ul""".split())
+_ITEMS, _CELLS, _ROWS = frozenset(["li"]), frozenset(["td", "th", "caption"]), frozenset(["tr", "td", "th", "caption"])
+#: Start tags that end other open elements, whose own end tag may be left out, and where these are looked for.
+IMPLIED_ENDS = {
+    "li": (_ITEMS, {"ul", "ol", "menu"}), "td": (_CELLS, {"table"}), "th": (_CELLS, {"table"}), "tr": (_ROWS, {"table"}),
+    **{name: (_ROWS | {"thead", "tbody", "tfoot"}, {"table"}) for name in ("thead", "tbody", "tfoot")},
+    **{name: (frozenset(["dt", "dd"]), {"dl"}) for name in ("dt", "dd")}}
+#: Start tags before which an open paragraph ends, unless it lies outside the cell around them.
+_AFTER_PARAGRAPH = BLOCKS - frozenset("body br caption head html option tbody td tfoot th thead title tr".split())
 #: Elements and names in class, id or role that stand for something other than the article.
 APART = frozenset("""ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs button
     comment comments consent cookie cookies copyright dialog disqus footer form gdpr head header masthead menu
@@ -73,6 +83,19 @@ def _apart(kind: str) -> bool:
     return _WHOLE.isdisjoint(names[0]) and any(parts & APART and parts <= APART | _FORMS for parts in names)
 
 
+def _end_implied(name: str, open_: list[tuple[str, str | None]]) -> None:
+    """Close what this start tag ends without an end tag."""
+    for ended, within in (IMPLIED_ENDS.get(name, ((), ())), ({"p"} if name in _AFTER_PARAGRAPH else (), _CELLS | {"table", "button"})):
+        first = None
+        for k in reversed(range(len(open_) if ended else 0)):
+            if open_[k][0] in within:
+                break
+            if open_[k][0] in ended:
+                first = k
+        if first is not None:
+            del open_[first:]
+
+
 def _walk(page: str):
     """(kinds of the containers around, text, ends a block) for each tag and text of the page."""
     open_: list[tuple[str, str | None]] = []
@@ -85,7 +108,9 @@ def _walk(page: str):
                 at = next((k for k in reversed(range(len(open_))) if open_[k][0] == name), None)
                 if at is not None:
                     del open_[at:]
-            elif name not in VOID and not token["rest"].endswith("/"):
+            else:
+                _end_implied(name, open_)
+            if not token["end"] and name not in VOID and not token["rest"].endswith("/"):
                 kind = _kind(name, token["rest"])
                 open_.append((name, kind if name in _CONTAINERS or kind != name else None))
             around = tuple(kind for _, kind in open_ if kind)
@@ -115,9 +140,13 @@ def _worth(around: tuple[str, ...], learned: dict[str, float]) -> float:
     """What a word inside these containers adds to a run.
 
     Nothing is gained in a container named as apart, unless most words in its kind are content.
+    Within the article such words cost nothing, so that a long advert doesn't cut it in two.
     """
-    if any(_apart(kind) and learned.get(kind, -1.0) <= 0 for kind in around):
-        return -0.1
+    apart = next((k for k, kind in enumerate(around) if _apart(kind) and learned.get(kind, -1.0) <= 0), None)
+    if apart is not None:
+        within = any(kind.split(" ", 1)[0] in _MARKS or learned.get(kind, 0.0) > 0 and kind.split(" ", 1)[0] not in _WHOLE
+                     for kind in around[:apart])
+        return 0.0 if within else -0.1
     return next((learned[kind] for kind in reversed(around) if kind in learned), 0.5)
 
 
