@@ -60,7 +60,7 @@ class PieceEncoder:
     frequent ones are forgotten, which costs time and never changes a result.
     """
 
-    def __init__(self, spec: str, lengths_only: bool = False, most: int = 600_000):
+    def __init__(self, spec: str, lengths_only: bool = False, most: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
