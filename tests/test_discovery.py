@@ -106,3 +106,14 @@ def test_trending_equals_recount(spark):
     found = analytics.trending(monthly, restaurants, 6).collect()
     assert {(r["measure"], r["rank"], r["business_id"], r["recent"], round(r["earlier"], 9), r["growth"]) for r in found} == ranked
     assert "spike" not in {r["business_id"] for r in found}
+
+
+def test_letters_rule_out_far_names_only(spark):
+    rng = random.Random(13)
+    texts = ["".join(rng.choice("aeionrtslcudhmpxyz É") for _ in range(rng.randrange(5, 30))) for _ in range(120)]
+    mentions, names = texts[:40], texts[40:]
+    found = matching._of_like_letters(spark.createDataFrame([(m, len(m)) for m in mentions], "m string, ml int"),
+                                      spark.createDataFrame([(n, len(n), n) for n in names], "n string, nl int, business_id string"), 8)
+    pairs = {(r["m"], r["n"]) for r in found.collect()}
+    assert {(m, n) for m in mentions for n in names if _edits(m, n) <= 8} <= pairs
+    assert 1.5 * len(pairs) < sum(abs(len(m) - len(n)) <= 8 for m in mentions for n in names)

@@ -84,3 +84,29 @@ def test_quality_counts_held_out_likes_in_the_lists(recommender, splits):
             assert r["popular_recall"] == pytest.approx(sum(i in popular[:k] for _, i in likes) / len(likes))
     if likes:
         assert got[3]["recall"] <= got[len(seen)]["recall"] == 1.0
+
+
+def test_city_first_scores_every_eligible_restaurant(recommender):
+    """Each request's list against scoring all unrated restaurants of its city and day."""
+    users = {r["id"]: r["features"] for r in recommender.model.userFactors.collect()}
+    items = {r["id"]: r["features"] for r in recommender.model.itemFactors.collect()}
+    number = {r["business_id"]: r["index"] for r in recommender.items.collect()}
+    rated = {(r["user"], r["item"]) for r in recommender.matrix.select("user", "item").collect()}
+    both = {r["business_id"] for r in recommender.inp.good_bad().collect()}
+    open_ = defaultdict(list)
+    for r in recommender.inp.daily.collect():
+        if r["business_id"] in both and number[r["business_id"]] in items:
+            open_[r["city_key"], r["day"]].append(r["business_id"])
+    found = defaultdict(list)
+    for r in recommender.recommend_city_first(3).orderBy("request_id", "rank").collect():
+        found[r["request_id"]].append(r)
+    answered = 0
+    for r in recommender.request_users().collect():
+        offered = open_[r["city"].replace(" ", "").lower(), r["day"]] if r["user"] in users else []
+        scores = sorted((sum(a * b for a, b in zip(users[r["user"]], items[number[b_]])) for b_ in offered
+                         if (r["user"], number[b_]) not in rated), reverse=True)[:3]
+        got = found[r["request_id"]]
+        assert [g["rank"] for g in got] == list(range(1, len(scores) + 1))
+        assert [g["score"] for g in got] == pytest.approx(scores, abs=1e-4)
+        answered += bool(got)
+    assert answered

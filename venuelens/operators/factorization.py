@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from venuelens.functions import round_stars
 from venuelens.operators.features import hash_split
 from venuelens.operators.indexing import global_row_number
+from venuelens.operators.popularity import rank_within
 
 RANK, MAX_ITER, REG, SEED = 8, 10, 0.1, 42
 SPLITS = ["train", "validation", "test"]
@@ -79,8 +80,9 @@ def score_split(model: ALSModel, rows: DataFrame, mean_rating: float) -> DataFra
 class TopLists:
     """The ``n`` best items of some users, kept up while blocks of items pass by."""
 
-    def __init__(self, ids: np.ndarray, factors: np.ndarray, n: int):
-        self.ids, self.factors, self.n = ids, factors, n
+    def __init__(self, ids: np.ndarray, factors: np.ndarray, n: int, barred: list[np.ndarray] | None = None):
+        """``barred`` are the items that each user's list must not hold."""
+        self.ids, self.factors, self.n, self.barred = ids, factors, n, barred
         self.lengths = np.linalg.norm(factors, axis=1)
         self.items = [np.empty(0, np.int32)] * len(ids)
         self.scores = [np.empty(0, np.float32)] * len(ids)
@@ -95,6 +97,8 @@ class TopLists:
             score += np.outer(weight, factor)
         for user, row in zip(open_, score):
             better = row >= self.last[user]
+            if self.barred is not None and better.any():
+                better &= ~np.isin(items, self.barred[user])
             if better.any():
                 found, points = np.append(self.items[user], items[better]), np.append(self.scores[user], row[better])
                 top = np.lexsort((found, -points))[:self.n]
@@ -108,6 +112,12 @@ class TopLists:
                                           ["user", "item", "score"])
 
 
+def _unpacked(column: pa.ListArray, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and factors of the users or items in one block."""
+    members = column.slice(row, 1).flatten()
+    return members.field("id").to_numpy(), members.field("features").flatten().to_numpy().reshape(len(members), -1)
+
+
 def top_n(model: ALSModel, n: int, users: DataFrame | None = None, block: int = 4096) -> DataFrame:
     """user, rank, item, score: each user's n best items, ties to the smaller item.
 
@@ -123,10 +133,6 @@ def top_n(model: ALSModel, n: int, users: DataFrame | None = None, block: int =
     def blocks(side: DataFrame, number: Column, name: str) -> DataFrame:
         return side.groupBy(number.alias(f"{name}_block")).agg(F.collect_list(F.struct("id", "features")).alias(name))
 
-    def unpacked(column: pa.ListArray, row: int) -> tuple[np.ndarray, np.ndarray]:
-        members = column.slice(row, 1).flatten()
-        return members.field("id").to_numpy(), members.field("features").flatten().to_numpy().reshape(len(members), -1)
-
     def best(batches):
         current, lists = None, None
         for batch in batches:
@@ -134,8 +140,8 @@ def top_n(model: ALSModel, n: int, users: DataFrame | None = None, block: int =
                 if lists is None or users_block != current:
                     if lists is not None:
                         yield lists.rows()
-                    current, lists = users_block, TopLists(*unpacked(batch.column("users"), row), n)
-                lists.offer(*unpacked(batch.column("items"), row))
+                    current, lists = users_block, TopLists(*_unpacked(batch.column("users"), row), n)
+                lists.offer(*_unpacked(batch.column("items"), row))
         if lists is not None:
             yield lists.rows()
 
@@ -147,7 +153,36 @@ def top_n(model: ALSModel, n: int, users: DataFrame | None = None, block: int =
             .select("user", "rank", "item", "score"))
 
 
-def dot(a, b):
-    """Dot product of two equal-length float arrays, as a native expression."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("float"),
-                       lambda acc, v: acc + v)
+def top_n_within(model: ALSModel, wanted: DataFrame, offered: DataFrame, rated: DataFrame, group: list[str], n: int,
+                 block: int = 4096) -> DataFrame:
+    """(*group, user, rank, item, score): each user's n best items among those offered to the group.
+
+    ``wanted`` has (*group, user), ``offered`` (*group, item) and ``rated`` the (user, item)
+    to leave out. Users and items of a group meet in blocks, so a large group is shared out
+    among tasks, and each passes on at most n items per user.
+    """
+    def blocks(side: DataFrame, key: str, factors: DataFrame, name: str, size: int, *more: str) -> DataFrame:
+        known = side.join(factors.select(F.col("id").alias(key), "features"), key)
+        return known.groupBy(*group, F.floor(F.col(key) / size).alias(f"{name}_block")).agg(
+            F.collect_list(F.struct(F.col(key).alias("id"), "features", *more)).alias(name))
+
+    wanted = wanted.distinct()
+    barred = (wanted.join(rated.distinct(), "user").join(offered, [*group, "item"], "left_semi")
+              .groupBy(*group, "user").agg(F.collect_list("item").alias("barred")))
+    users = blocks(wanted.join(barred, [*group, "user"], "left").withColumn("barred", F.coalesce("barred", F.array().cast("array<int>"))),
+                   "user", model.userFactors, "users", max(1, block // 8), "barred")
+    pairs = users.join(blocks(offered.distinct(), "item", model.itemFactors, "items", block), group)
+
+    def best(batches):
+        for batch in batches:
+            for row in range(len(batch)):
+                barred = [np.array(items, np.int32) for items in batch.column("users").slice(row, 1).flatten().field("barred").to_pylist()]
+                lists = TopLists(*_unpacked(batch.column("users"), row), n, barred)
+                lists.offer(*_unpacked(batch.column("items"), row))
+                found = lists.rows()
+                same = [pa.concat_arrays([batch.column(c).slice(row, 1)]).take(pa.array(np.zeros(len(found), np.int64))) for c in group]
+                yield pa.RecordBatch.from_arrays([*same, *found.columns], [*group, *found.schema.names])
+
+    kinds = ", ".join(f"{c} {pairs.schema[c].dataType.simpleString()}" for c in group)
+    scored = pairs.select(*group, "users", "items").mapInArrow(best, f"{kinds}, user int, item int, score float")
+    return rank_within(scored, [*group, "user"], n, [F.desc("score"), F.asc("item")])

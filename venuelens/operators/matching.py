@@ -12,10 +12,10 @@ The nearest-name join never compares every mention with every name:
 4. For distances up to 2 and then 4, each name is cut into one piece more than
    there are edits, so one piece stays whole and stands at most that many
    characters from its place. An equi-join on pieces finds every candidate.
-5. The few mentions still open resemble no name. They are compared within growing
-   length bands ``k = 8, 16, ...``: the distance is at least the length
-   difference, so every name within distance ``k`` lies in the band. Names of one
-   length are spread over many tasks.
+5. The mentions still open resemble no name. They are compared within growing distances
+   ``k = 8, 16, ...``, each with the names whose letters allow that distance: an edit
+   changes how often one letter occurs by one, and another's by one the other way. Few
+   counts of letters occur among all names, so they are compared before any name is.
 
 ``levenshtein`` with threshold ``k`` verifies each candidate and stops early on the
 others. A mention is settled in the first round where anything is within ``k``; the
@@ -32,8 +32,8 @@ from venuelens.session import ensure_context_checkpoint_dir
 
 #: Largest distance for which names are found by their pieces; beyond it pieces are too short to tell names apart.
 _MOST_PIECED = 4
-#: Tasks that share the names of one length.
-_SHARES = 32
+#: Letters counted together, chosen to occur about equally often; all others are one more group.
+_LETTER_GROUPS = ["e", "a", "i", "o", "n", "r", "t", "s", "lc", "uh", "dm"]
 
 
 def parse_posts(posts: DataFrame) -> DataFrame:
@@ -73,11 +73,26 @@ def _sharing_a_piece(band: DataFrame, names: DataFrame, k: int) -> DataFrame:
     return probes.distinct().join(pieces, ["nl", "piece", "part"]).select("m", "n", "business_id").distinct()
 
 
-def _of_like_length(band: DataFrame, names: DataFrame) -> DataFrame:
-    """Pairs of a mention and a name whose length is in the mention's band."""
-    spread = names.withColumn("share", F.pmod(F.xxhash64("n"), F.lit(_SHARES)).cast("int"))
-    everywhere = band.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
-    return everywhere.join(spread, ["nl", "share"]).select("m", "n", "business_id")
+def _letters(text: Column) -> Column:
+    """How many characters of each group of letters the text has."""
+    counts = [F.char_length(text) - F.char_length(F.translate(text, group, "")) for group in _LETTER_GROUPS]
+    return F.array(*counts, F.char_length(F.translate(text, "".join(_LETTER_GROUPS), "")))
+
+
+def _of_like_letters(open_: DataFrame, names: DataFrame, k: int) -> DataFrame:
+    """Pairs of a mention and a name that their letters allow to be ``k`` edits apart or fewer."""
+    def apart(sign: int) -> Column:
+        return F.aggregate(F.zip_with("own", "letters", lambda a, b: F.greatest(sign * (a - b), F.lit(0))), F.lit(0), lambda a, b: a + b)
+
+    def counted(df: DataFrame, text: str, name: str) -> DataFrame:
+        return df.withColumn(name, _letters(F.col(text)))
+
+    names = counted(names, "n", "letters")
+    lengths = open_.select("ml").distinct().select("ml", F.explode(F.sequence(F.greatest(F.col("ml") - k, F.lit(0)), F.col("ml") + k)).alias("nl"))
+    alike = (counted(open_, "m", "own").select("own", "ml").distinct().join(lengths, "ml")
+             .join(names.select("nl", "letters").distinct(), "nl").where(F.greatest(apart(1), apart(-1)) <= k).select("own", "letters"))
+    return (counted(open_, "m", "own").select("m", "own").join(alike, "own")
+            .join(names.select("letters", "n", "business_id"), "letters").select("m", "n", "business_id"))
 
 
 def _best(pairs: DataFrame) -> DataFrame:
@@ -125,7 +140,7 @@ def nearest_names(mentions: DataFrame, names: DataFrame, fold_case: bool = False
         limit = k if max_distance is None else min(k, max_distance)
         band = open_.select("m", "ml", F.explode(F.sequence(
             F.greatest(F.col("ml") - limit, F.lit(0)), F.col("ml") + limit)).alias("nl"))
-        near = _sharing_a_piece(band, n_keys, limit) if limit <= _MOST_PIECED else _of_like_length(band, n_keys)
+        near = _sharing_a_piece(band, n_keys, limit) if limit <= _MOST_PIECED else _of_like_letters(open_, n_keys, limit)
         pairs = (near
                  .withColumn("distance", F.levenshtein("m", "n", limit))
                  .where(F.col("distance") >= 0).select("m", "distance", "business_id"))

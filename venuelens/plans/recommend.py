@@ -238,22 +238,18 @@ class Recommender:
                      share("popular", k).alias("popular_recall")) for k in sizes)).alias("rows")).select(F.inline("rows"))
 
     def recommend_city_first(self, shown: int = SHOWN) -> DataFrame:
-        """Score only the request city's eligible restaurants the user has not rated."""
+        """Score only the request city's eligible restaurants the user has not rated.
+
+        Requests of one user for the same city and day are answered once.
+        """
         reqs = (self.request_users().where(F.col("user").isNotNull() & F.col("day").between(0, 6))
                 .select("request_id", "user", city_key(F.col("city")).alias("city_key"), "day"))
-        eligible = (self.inp.daily.join(self.inp.good_bad(), "business_id")
-                    .join(self.items, "business_id")
-                    .select("city_key", "day", "business_id", F.col("index").alias("item")))
-        uf = self.model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("uf"))
-        itf = self.model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("if_"))
-        rated = self.matrix.select("user", "item").distinct()
-        scored = (reqs.join(uf, "user").join(eligible, ["city_key", "day"])
-                  .join(rated, ["user", "item"], "left_anti")
-                  .join(itf, "item")
-                  .withColumn("score", fz.dot(F.col("uf"), F.col("if_"))))
-        order = [F.desc("score"), F.asc("business_id")]
-        return popularity.rank_within(scored, ["request_id"], shown, order).select(
-            "request_id", "rank", "business_id", "score")
+        eligible = (self.inp.daily.join(self.inp.good_bad(), "business_id").join(self.items, "business_id")
+                    .select("city_key", "day", F.col("index").alias("item")))
+        place = ["city_key", "day"]
+        best = fz.top_n_within(self.model, reqs.select(*place, "user"), eligible, self.matrix.select("user", "item"), place, shown)
+        return (reqs.join(best, [*place, "user"]).join(self.items.withColumnRenamed("index", "item"), "item")
+                .select("request_id", "rank", "business_id", "score"))
 
 
 # ------------------------------------------------------------------ queries
