@@ -190,3 +190,23 @@ def test_refreshed_good_bad_counts_equal_a_recount(spark, data_root, tmp_path):
     assert got == sorted_rows(want.collect())
     changes = spark.read.parquet(*map(str, (tmp_path / "tables" / "good_bad_reviews").glob("d*")))
     assert 0 < changes.count() < len(got)
+
+
+def test_good_bad_refresh_run_again_writes_nothing(spark, data_root, tmp_path):
+    root = tmp_path / "tables"
+
+    def run():
+        got = sorted_rows(ingest.incremental_good_bad_refresh(spark, f"{data_root}/odd", str(root)).collect())
+        return got, sorted(str(p) for p in root.glob("*/*"))
+
+    assert run() == run()
+
+
+def test_rejected_feed_lines_are_stored_with_their_reason(spark, data_root, tmp_path):
+    folder, root = f"{data_root}/odd", str(tmp_path / "tables")
+    ingest.ingest_feed_upsert(spark, folder, root)
+    lines = {r["feed_id"]: r["line"] for r in spark.read.parquet(f"{folder}/raw_feed.parquet").collect()}
+    want = {(r["feed_id"], r["batch"], lines[r["feed_id"]], r["reason"])
+            for r in ingest.validate_feed_lines(spark, folder).collect() if r["status"] == "rejected"}
+    got = ingest.feed_rejects(spark, root).read().select("feed_id", "batch", "line", "reason").collect()
+    assert want and sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))

@@ -196,7 +196,9 @@ def merge_max(table: KeyedTable, incoming: DataFrame, order: Column) -> None:
                                 .withColumn("_stored", F.lit(True)))
     values = F.struct(*[c for c in rows.columns if c not in key])
     best = rows.groupBy(*key).agg(F.max_by(values, F.struct(order, F.col("_stored"))).alias("v"))
-    table.upsert(best.select(*key, "v.*").where(~F.col("_stored")).drop("_stored"))
+    better = best.select(*key, "v.*").where(~F.col("_stored")).drop("_stored").checkpoint()
+    if stored is None or better.take(1):
+        table.upsert(better)
 
 
 def replace_groups(table: KeyedTable, group_key: list[str], touched: DataFrame,
