@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from venuelens.plans.recommend import Recommender
@@ -110,3 +112,63 @@ def test_city_first_scores_every_eligible_restaurant(recommender):
         assert [g["score"] for g in got] == pytest.approx(scores, abs=1e-4)
         answered += bool(got)
     assert answered
+
+
+def test_ids_ratings_and_post_ratings_form_the_matrix(recommender):
+    """Reviews and rated posts under dense ids, user 0 being the anonymous poster."""
+    ids = recommender.dense_ids().collect()
+    users, items = ({r["source_id"]: r["index"] for r in ids if r["kind"] == kind} for kind in ("user", "item"))
+    reviews = recommender.inp.restaurant_ratings.collect()
+    posts = {r["post_id"]: r for r in recommender.parsed_posts.collect() if r["status"] == "ok"}
+    assert set(items) == {r["business_id"] for r in recommender.inp.restaurants.collect()}
+    assert set(users) == {None, *(r["user_id"] for r in reviews), *(r["user_id"] for r in posts.values())}
+    assert users[None] == 0 and sorted(users.values()) == list(range(len(users)))
+    assert [items[i] for i in sorted(items)] == list(range(1, len(items) + 1))
+    rated = recommender.post_ratings.collect()
+    assert {r["post_id"] for r in rated} == set(posts) and {r["stars"] for r in rated} <= {1.0, 2.0, 3.0, 4.0, 5.0}
+    want = Counter((users[r["user_id"]], items[r["business_id"]], math.ceil(r["stars"] - 0.5), "review") for r in reviews)
+    want += Counter((users[r["user_id"]], items[r["business_id"]], r["stars"], "post") for r in rated)
+    assert Counter((r["user"], r["item"], r["rating"], r["source"]) for r in recommender.matrix.collect()) == want
+
+
+def test_tuning_reports_the_errors_of_its_model(recommender, splits):
+    users, items = ({r["id"]: r["features"] for r in side.collect()}
+                    for side in (recommender.model.userFactors, recommender.model.itemFactors))
+
+    def rmse(part: str) -> float:
+        errors = [(r["rating"] - sum(a * b for a, b in zip(users[r["user"]], items[r["item"]]))) ** 2
+                  for r in splits if r["split"] == part and r["user"] in users and r["item"] in items]
+        return math.sqrt(sum(errors) / len(errors)) if errors else None
+
+    (row,) = recommender.tune_table().collect()
+    assert row["best"] and (row["rank"], row["reg_param"], row["max_iter"]) == (8, 0.1, 10)
+    assert row["validation_rmse"] == pytest.approx(rmse("validation"), abs=1e-4)
+    assert row["test_rmse"] == pytest.approx(rmse("test"), abs=1e-4)
+
+
+def test_factors_minimize_the_regularized_error(recommender, splits):
+    """Given the users' factors, each restaurant's are the solution of its own least squares."""
+    users, items = ({r["id"]: np.array(r["features"]) for r in side.collect()}
+                    for side in (recommender.model.userFactors, recommender.model.itemFactors))
+    rated = defaultdict(list)
+    for r in splits:
+        if r["split"] == "train":
+            rated[r["user"]].append((items[r["item"]], r["rating"]))
+    for user, found in rated.items():
+        known, ratings = np.array([f for f, _ in found]), np.array([rating for _, rating in found])
+        exact = np.linalg.solve(known.T @ known + 0.1 * len(found) * np.eye(known.shape[1]), known.T @ ratings)
+        assert users[user] == pytest.approx(exact, abs=2e-2)
+
+
+def test_lists_name_the_candidates(recommender):
+    number = {r["business_id"]: r["index"] for r in recommender.items.collect()}
+    names = {r["business_id"]: r["name"] for r in recommender.inp.restaurants.collect()}
+    users = {r["user_id"]: r["user"] for r in recommender.request_users().collect() if r["user"] is not None}
+    candidates = defaultdict(set)
+    for r in recommender.candidates(2000).collect():
+        candidates[r["user"]].add((r["rank"], r["item"], r["score"]))
+    found = defaultdict(set)
+    for r in recommender.recommendation_list.collect():
+        assert r["name"] == names[r["business_id"]]
+        found[r["user_id"]].add((r["rank"], number[r["business_id"]], r["score"]))
+    assert found == {user: candidates[index] for user, index in users.items() if index in candidates}

@@ -176,10 +176,11 @@ class Recommender:
             self.scored.add(n)
         return self.spark.read.parquet(path)
 
-    def recommendation_list(self, n: int = CANDIDATES) -> DataFrame:
+    @cached_property
+    def recommendation_list(self) -> DataFrame:
         ids = (self.request_users().where(F.col("user").isNotNull())
                .select("user_id", "user").distinct())
-        recs = (self.candidates(n).join(ids, "user")
+        recs = (self.candidates().join(ids, "user")
                 .join(self.items.withColumnRenamed("index", "item"), "item")
                 .join(self.inp.restaurants.select("business_id", "name"), "business_id")
                 .select("user_id", "rank", "business_id", "name", "score"))
@@ -190,13 +191,13 @@ class Recommender:
         write_lines(lists, "line", f"{self.root}/recommendation_list")
         return recs
 
-    def recommend_for_requests(self, n: int = CANDIDATES, shown: int = SHOWN) -> DataFrame:
+    def recommend_for_requests(self, shown: int = SHOWN) -> DataFrame:
         self.post_ratings
         self.report
-        self.recommendation_list(n)
+        self.recommendation_list
         reqs = (self.request_users().where(F.col("user").isNotNull() & F.col("day").between(0, 6))
                 .select("request_id", "user", city_key(F.col("city")).alias("city_key"), "day"))
-        recs = self.candidates(n).join(self.items.withColumnRenamed("index", "item"), "item")
+        recs = self.candidates().join(self.items.withColumnRenamed("index", "item"), "item")
         cands = self.inp.candidates()
         joined = (reqs.join(recs, "user")
                   .join(cands, ["business_id", "city_key", "day"]))
@@ -318,7 +319,7 @@ def model_report(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def recommendation_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    return Recommender(spark, data_dir, out).recommendation_list()
+    return Recommender(spark, data_dir, out).recommendation_list
 
 
 def recommend_for_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
