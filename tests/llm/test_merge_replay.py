@@ -35,12 +35,13 @@ def _texts(library) -> list[str]:
 
 
 def test_ids_equal_the_library_and_decode_back(path, library):
-    encoder, texts = merge_replay.Encoder(merge_replay.read_ranks(path)), _texts(library)
+    ranks, texts = merge_replay.read_ranks(path), _texts(library)
+    encoder = merge_replay.Encoder(ranks)
     found = [ids for at in range(0, len(texts), 3000) for ids in encoder.encode(texts[at:at + 3000])]
     for text, ids in zip(texts, found, strict=True):
         expected = library.encode_ordinary(text)
         assert ids == struct.pack(f"<{len(expected)}I", *expected), text
-        assert encoder.decode(ids) == text.encode()
+        assert merge_replay.decode(ids, ranks) == text.encode()
 
 
 def test_forgetting_pieces_changes_nothing(path, monkeypatch):

@@ -28,9 +28,9 @@ from venuelens.llm.encoding import texts_of
 #: How texts are split before merging: contractions, letters, digits, symbols, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose new words are merged together.
-_BLOCK = 8_000_000
+_BLOCK = 4_000_000
 #: Remembered pieces and words of each worker, and the longest that are kept, in characters.
-_MOST, _LONGEST = 600_000, 64
+_MOST, _LONGEST = 250_000, 64
 
 
 def read_ranks(path: str) -> bytes:
@@ -39,13 +39,23 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+@functools.lru_cache(maxsize=2)
+def _tokens(ranks: bytes) -> dict[int, bytes]:
+    """The bytes that each id stands for."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
+def decode(ids: bytes, ranks: bytes) -> bytes:
+    """The bytes that little-endian unsigned 32-bit ids stand for."""
+    return b"".join(map(_tokens(ranks).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class MergeReplay:
     """A vocabulary, and the replay of its merges."""
 
     def __init__(self, ranks: bytes):
-        self.tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
-        rank_of = {token: rank for rank, token in self.tokens.items()}
-        self.none = max(self.tokens) + 1  # stands between words and where a token was merged away
+        rank_of = {token: rank for rank, token in _tokens(ranks).items()}
+        self.none = max(rank_of.values()) + 1  # stands between words and where a token was merged away
         pairs = np.array(sorted(
             (rank_of[token[:i]] * (self.none + 1) + rank_of[token[i:]], rank)
             for token, rank in rank_of.items() for i in range(1, len(token))
@@ -162,9 +172,6 @@ class Encoder:
             del self.pieces[piece]
         return ids
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @functools.lru_cache(maxsize=2)
 def _worker_encoder(ranks: bytes) -> Encoder:
@@ -217,10 +224,9 @@ def decode_ids(encoded: DataFrame, ranks_path: str, ids_col: str = "token_ids")
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     schema = T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())])
 
-    def decode(batches):
-        encoder = _worker_encoder(ranks.value)
+    def decoded(batches):
         for batch in batches:
-            texts = [encoder.decode(ids.as_py() or b"") for ids in batch.column(ids_col)]
+            texts = [decode(ids.as_py() or b"", ranks.value) for ids in batch.column(ids_col)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(decode, schema)
+    return encoded.mapInArrow(decoded, schema)
