@@ -6,6 +6,7 @@ import base64
 import os
 import random
 import struct
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -60,4 +61,6 @@ def test_tables_with_odd_rows(spark, path, library):
     decoded = merge_replay.decode_ids(encoded, path).collect()
     found = sorted((r["doc_id"] or 0, r["n_tokens"], r["decoded"].decode()) for r in decoded)
     assert found == sorted((i or 0, len(library.encode_ordinary(t or "")), t or "") for i, t, _ in rows)
+    together = merge_replay.encode_texts(docs, path, decode_back=True).collect()
+    assert Counter(map(tuple, together)) == Counter(map(tuple, decoded))
     assert merge_replay.decode_ids(merge_replay.encode_texts(docs.limit(0), path), path).count() == 0

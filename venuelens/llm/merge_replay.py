@@ -86,7 +86,7 @@ class MergeReplay:
 
     def _replay(self, tokens: np.ndarray) -> None:
         """Apply all merges to ``tokens``, leaving each merged token at its first place."""
-        after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+        after, before = np.arange(1, len(tokens) + 1, dtype=np.int32), np.arange(-1, len(tokens) - 1, dtype=np.int32)
         ends = np.flatnonzero(tokens == self.none)
         index: dict[int, list[np.ndarray]] = {}
         todo: list[int] = []
@@ -104,7 +104,7 @@ class MergeReplay:
                     index[merge] = [places[a:b]]
                     heapq.heappush(todo, merge)
 
-        note(self._merges(tokens[:-1], tokens[1:]), np.arange(len(tokens) - 1))
+        note(self._merges(tokens[:-1], tokens[1:]), np.arange(len(tokens) - 1, dtype=np.int32))
         while todo:
             rank = heapq.heappop(todo)
             found = np.unique(np.concatenate(index.pop(rank)))
@@ -191,11 +191,13 @@ def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
         yield block
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 decode_back: bool = False) -> DataFrame:
     """Encode every text of ``docs`` with the rank file at ``ranks_path``.
 
     Returns (``id_col``, n_tokens, token_ids), one row for each input row; token_ids
-    holds little-endian unsigned 32-bit ids. Strings that name special tokens are
+    holds little-endian unsigned 32-bit ids. With ``decode_back`` there is also ``decoded``,
+    what the ids decode to, made by the worker that has them at hand. Strings that name special tokens are
     ordinary text. A null text counts as empty and has no ids; repeated rows and null ids
     stay as they are; an empty table gives an empty result. Other columns are ignored.
     """
@@ -208,12 +210,15 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
             done = 0
             for block in _blocks(texts_of(batch.column("text"))):
                 ids = pa.array(encoder.encode(block), pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(done, len(block)), ids], ["id", "token_ids"])
+                columns = [batch.column("id").slice(done, len(block)), ids]
+                if decode_back:
+                    columns.append(pa.array([decode(i.as_py(), ranks.value) for i in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
                 done += len(block)
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, token_ids binary").selectExpr(
-        f"id as `{id_col}`", "cast(octet_length(token_ids) div 4 as bigint) as n_tokens", "token_ids")
+    kind, names = rows.schema["id"].dataType.simpleString(), ["id", "token_ids", *["decoded"] * decode_back]
+    encoded = rows.mapInArrow(encode, f"id {kind}" + "".join(f", {name} binary" for name in names[1:]))
+    return encoded.selectExpr(f"id as `{id_col}`", "cast(octet_length(token_ids) div 4 as bigint) as n_tokens", *names[1:])
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:

@@ -79,9 +79,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    encoded = merge_replay.encode_texts(read_corpus(spark, folder, "documents"), ranks)
-    return merge_replay.decode_ids(encoded, ranks).select(
+    docs = read_corpus(spark, folder, "documents")
+    return merge_replay.encode_texts(docs, _tokenizer("byte_bpe_multi_50k.tiktoken"), decode_back=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
