@@ -12,7 +12,9 @@ side or one apart in the training texts, smoothed by the counts of single words.
    are averaged, each feature by how often a task has seen it.
 3. Texts are put into blocks. Each block names the distinct pairs and rare words in it
    by 64 bits and sends the names, dealt out by value, to where all blocks' counts of
-   them are added up. The sums go back to the blocks, which then score their texts.
+   them are added up. Pairs with the same context and class have names side by side, so
+   their total is known there too. The sums go back to the blocks, which then score
+   their texts.
    Counts of frequent words, a table of bounded size, are at hand in every task.
 """
 
@@ -46,7 +48,9 @@ _TOKENS_AT_ONCE = 8192
 #: Tokens whose pairs are named together: the more, the fewer names are sent twice.
 _BLOCK_TOKENS = 3_000_000
 #: Bytes of text for each range of names that one task adds up at a time.
-_RANGE_BYTES = 8 << 20
+_RANGE_BYTES = 16 << 20
+#: Low bits of a pair's name that tell words of one class after one context apart; the rest names both.
+_WORD_BITS = np.uint64(24)
 #: How many sightings of a context the estimate without it weighs as much as.
 SMOOTHING = 200.0
 
@@ -176,21 +180,27 @@ def counted_names(code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """(places of words not said again, places of rare words, names of what is counted for them).
 
     ``code`` holds whole texts, each followed by 0. The names are, for all words not
-    said again, those of the pair with the word before, of that word with the own
-    class, and of both with the word before that; then those of the rare words.
+    said again, those of the pair with the word before, then those of the pair with the
+    word before that; then those of the rare words.
     """
     before, earlier = np.zeros_like(code), np.zeros_like(code)
     before[1:], earlier[2:] = code[:-1], code[:-2]
     earlier[before == 0] = 0
     fresh, rare = np.flatnonzero((code != 0) & (code != before)), np.flatnonzero(code < 0)
     own = code[fresh].view(np.uint64)
+    word = _mixed(own) >> (np.uint64(64) - _WORD_BITS)
     names = []
     for salt, context in ((0x9E3779B97F4A7C15, before), (0x3C6EF372FE94F82A, earlier)):
-        context = _mixed(context[fresh].view(np.uint64) + np.uint64(salt))
-        names += [_mixed(context + own), _mixed(context + (own & np.uint64(63)))]
+        context = _mixed(_mixed(context[fresh].view(np.uint64) + np.uint64(salt)) + (own & np.uint64(63)))
+        names.append(context >> _WORD_BITS << _WORD_BITS | word)
     return fresh, rare, np.concatenate([*names, _mixed(code[rare].view(np.uint64))])
 
 
+def _contexts(names: np.ndarray) -> np.ndarray:
+    """Where each context and class begins in sorted names."""
+    return np.flatnonzero(np.diff(names >> _WORD_BITS, prepend=~np.uint64(0)))
+
+
 def _packed(values: np.ndarray) -> bytes:
     """64-bit numbers, compressed with their first bytes together, then their second and so on."""
     return len(values).to_bytes(8) + pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
@@ -203,20 +213,22 @@ def _unpacked(raw: bytes, kind=np.int64) -> np.ndarray:
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """Replace each block's own counts of a range of names by those of all blocks."""
+    """Replace each block's own counts of a range of names by those of all blocks, and add the totals of their contexts."""
     asks = [k for k, names in enumerate(table.column("names")) if names.is_valid]
     names = [np.cumsum(_unpacked(table.column("names")[k].as_py(), np.uint64), dtype=np.uint64) for k in asks]
-    counts = table.column("counts").to_pylist()
+    counts, totals = table.column("counts").to_pylist(), [None] * len(table)
     if asks:
         own = np.concatenate([_unpacked(counts[k]) if counts[k] is not None else np.zeros(len(n), np.int64) for k, n in zip(asks, names)])
-        _, place = np.unique(np.concatenate(names), return_inverse=True)
-        total = np.bincount(place, own).astype(np.int64)[place] if len(place) else own
-        for k, part in zip(asks, np.split(total, np.cumsum([len(n) for n in names])[:-1])):
-            counts[k] = _packed(part)
-    at = table.schema.get_field_index("counts")
-    table = table.set_column(at, table.schema.field(at), pa.array(counts, table.schema.field(at).type))
-    at = table.schema.get_field_index("names")
-    return table.set_column(at, table.schema.field(at), pa.nulls(len(table), table.schema.field(at).type))
+        kinds, place = np.unique(np.concatenate(names), return_inverse=True)
+        found = np.bincount(place, own, len(kinds)).astype(np.int64)
+        start = _contexts(kinds)
+        total = np.repeat(np.add.reduceat(found, start), np.diff(start, append=len(kinds))) if len(kinds) else found
+        for k, part, at in zip(asks, names, np.split(place, np.cumsum([len(n) for n in names])[:-1])):
+            counts[k], totals[k] = _packed(found[at]), _packed(total[at[_contexts(part)]])
+    for name, values in (("names", [None] * len(table)), ("counts", counts), ("totals", totals)):
+        at = table.schema.get_field_index(name)
+        table = table.set_column(at, table.schema.field(at), pa.array(values, table.schema.field(at).type))
+    return table
 
 
 def _grouped(texts, most: int):
@@ -358,10 +370,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             [pa.array([number] * (len(none) + 1), pa.int64()), pa.array([*range(len(none)), (number + (number >> 33)) % len(none)], pa.int32()),
              pa.array([*(_packed(np.diff(n, prepend=np.uint64(0))) for n in np.split(names, cuts)), None], pa.binary()),
              pa.array([*(none if held else map(_packed, np.split(found, cuts))), None], pa.binary()),
+             pa.array([*none, None], pa.binary()),
              pa.array([*none, held], pa.bool_()), pa.array([*none, list(chain.from_iterable(ids))], pa.list_(id_type)),
              pa.array([*none, np.concatenate(sizes).tobytes()], pa.binary()), pa.array([*none, np.concatenate(fit).tobytes()], pa.binary()),
              pa.array([*none, _packed(code)], pa.binary())],
-            ["block", "range", "names", "counts", "held_out", "ids", "sizes", "fit", "code"])
+            ["block", "range", "names", "counts", "totals", "held_out", "ids", "sizes", "fit", "code"])
 
     def read(batches):
         codes, number = WordCodes(frequent.value), TaskContext.get().partitionId() << 33
@@ -393,11 +406,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         ids, held, sizes, fit, code = (table.column(c)[texts] for c in ("ids", "held_out", "sizes", "fit", "code"))
         sizes, fit, code = np.frombuffer(sizes.as_py(), np.int64), np.frombuffer(fit.as_py()), _unpacked(code.as_py())
         fresh, rare, names = counted_names(code)
-        _, place = np.unique(names, return_inverse=True)
-        found = np.concatenate([_unpacked(c.as_py()) for c in table.column("counts") if c.is_valid])[place]
-        pair, after, apart, after_apart = found[:4 * len(fresh)].reshape(4, -1)
+        kinds, place = np.unique(names, return_inverse=True)
+        found, total = (np.concatenate([_unpacked(c.as_py()) for c in table.column(sums) if c.is_valid]) for sums in ("counts", "totals"))
+        total = np.repeat(total, np.diff(_contexts(kinds), append=len(kinds)))
+        pair, apart = found[place[:2 * len(fresh)]].reshape(2, -1)
+        after, after_apart = total[place[:2 * len(fresh)]].reshape(2, -1)
         count = known.value[np.where(code > 0, code >> 6, 0)]
-        count[rare] += found[4 * len(fresh):]
+        count[rare] += found[place[2 * len(fresh):]]
         within = count[fresh] / 10 ** share[code[fresh] & 63]
         within = (apart + SMOOTHING * within) / (after_apart + SMOOTHING)
         within = (pair + SMOOTHING * within) / (after + SMOOTHING)
@@ -411,7 +426,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             "base_score": np.add.reduceat(np.where(word, np.log10(count), end_value), start) - sizes * even,
             "score": fit + np.add.reduceat(value, start)})
 
-    blocks = rows.mapInArrow(read, schema := f"block long, range int, names binary, counts binary, held_out boolean, ids array<{kind}>, "
+    blocks = rows.mapInArrow(read, schema := f"block long, range int, names binary, counts binary, totals binary, held_out boolean, ids array<{kind}>, "
                                              "sizes binary, fit binary, code binary")
     return blocks.groupBy("range").applyInArrow(_add_up, schema).groupBy("block").applyInArrow(
         score, f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
