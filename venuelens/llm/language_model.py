@@ -46,7 +46,7 @@ FREQUENT = 200_000
 _REMEMBERED = 700_000
 _TOKENS_AT_ONCE = 8192
 #: Tokens whose pairs are named together: the more, the fewer names are sent twice.
-_BLOCK_TOKENS = 3_000_000
+_BLOCK_TOKENS = 2_500_000
 #: Bytes of text for each range of names that one task adds up at a time.
 _RANGE_BYTES = 16 << 20
 #: Low bits of a pair's name that tell words of one class after one context apart; the rest names both.
@@ -201,6 +201,20 @@ def _contexts(names: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(names >> _WORD_BITS, prepend=~np.uint64(0)))
 
 
+def _places(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct names in order, and the place of each name among them.
+
+    Like numpy's ``unique`` with less memory at its peak.
+    """
+    order = np.argsort(names)
+    names = names[order]
+    first = np.ones(len(names), bool)
+    first[1:] = names[1:] != names[:-1]
+    place = np.empty(len(names), np.int32)
+    place[order] = np.cumsum(first, dtype=np.int32) - 1
+    return names[first], place
+
+
 def _packed(values: np.ndarray) -> bytes:
     """64-bit numbers, compressed with their first bytes together, then their second and so on."""
     return len(values).to_bytes(8) + pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
@@ -219,7 +233,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     counts, totals = table.column("counts").to_pylist(), [None] * len(table)
     if asks:
         own = np.concatenate([_unpacked(counts[k]) if counts[k] is not None else np.zeros(len(n), np.int64) for k, n in zip(asks, names)])
-        kinds, place = np.unique(np.concatenate(names), return_inverse=True)
+        kinds, place = _places(np.concatenate(names))
         found = np.bincount(place, own, len(kinds)).astype(np.int64)
         start = _contexts(kinds)
         total = np.repeat(np.add.reduceat(found, start), np.diff(start, append=len(kinds))) if len(kinds) else found
@@ -406,16 +420,15 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         ids, held, sizes, fit, code = (table.column(c)[texts] for c in ("ids", "held_out", "sizes", "fit", "code"))
         sizes, fit, code = np.frombuffer(sizes.as_py(), np.int64), np.frombuffer(fit.as_py()), _unpacked(code.as_py())
         fresh, rare, names = counted_names(code)
-        kinds, place = np.unique(names, return_inverse=True)
+        names, place = _places(names)
         found, total = (np.concatenate([_unpacked(c.as_py()) for c in table.column(sums) if c.is_valid]) for sums in ("counts", "totals"))
-        total = np.repeat(total, np.diff(_contexts(kinds), append=len(kinds)))
-        pair, apart = found[place[:2 * len(fresh)]].reshape(2, -1)
-        after, after_apart = total[place[:2 * len(fresh)]].reshape(2, -1)
+        total = np.repeat(total, np.diff(_contexts(names), append=len(names)))
         count = known.value[np.where(code > 0, code >> 6, 0)]
         count[rare] += found[place[2 * len(fresh):]]
         within = count[fresh] / 10 ** share[code[fresh] & 63]
-        within = (apart + SMOOTHING * within) / (after_apart + SMOOTHING)
-        within = (pair + SMOOTHING * within) / (after + SMOOTHING)
+        beside, apart = place[:2 * len(fresh)].reshape(2, -1)
+        for pair in (apart, beside):
+            within = (found[pair] + SMOOTHING * within) / (total[pair] + SMOOTHING)
         value = np.zeros(len(code))
         value[fresh] = np.log10(within)
         word, start = code != 0, np.cumsum(sizes) - sizes
