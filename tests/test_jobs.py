@@ -188,7 +188,7 @@ def test_refreshed_good_bad_counts_equal_a_recount(spark, data_root, tmp_path):
     want = operators.good_bad_reviews(operators.sentiment_counts(
         operators.restaurant_reviews(tables["review"].read(), restaurants)))
     assert got == sorted_rows(want.collect())
-    changes = spark.read.parquet(*map(str, (tmp_path / "tables" / "good_bad_reviews").glob("d*")))
+    changes = spark.read.parquet(f"{root}/good_bad_reviews").where("delivery > 1")
     assert 0 < changes.count() < len(got)
 
 

@@ -237,29 +237,42 @@ def test_stem_tokens_keeps_length_and_order(spark):
     assert got == {"u": ["run", "poni", "run"], "v": []}
 
 
-def test_keyed_table_ignores_uncommitted_versions(spark, tmp_path):
+def test_keyed_table_survives_stopped_writes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "t", ["k"])
-    table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"))
-    (tmp_path / "t" / "v00000002").mkdir()  # a version left behind by a stopped run
-    table.upsert(spark.createDataFrame([("b", 3), ("c", 4)], "k string, v int"))
-    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 3), ("c", 4)]
-    table.upsert(spark.createDataFrame([("b", 3), ("c", 4)], "k string, v int"))
-    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 3), ("c", 4)]
+    pair = "k string, v int"
+    # The first load stopped after some of its rows.
+    spark.createDataFrame([("a", 0, False)], f"{pair}, _deleted boolean").write.parquet(str(tmp_path / "t" / "delivery=1"))
+    (tmp_path / "t" / "delivery=1" / "_SUCCESS").unlink()
+    assert table.read() is None
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], pair))
+    (tmp_path / "t" / "delivery=3").mkdir()  # stopped before its first row
+    for _ in range(2):
+        table.upsert(spark.createDataFrame([("b", 3), ("c", 4)], pair))
+        assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 3), ("c", 4)]
 
 
 def test_keyed_table_writes_only_changes_until_compacted(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "t", ["k"])
-    table.write_version(spark.range(1000).select(F.col("id").alias("k"), F.lit(0).alias("v")))
+    table.upsert(spark.range(1000).select(F.col("id").alias("k"), F.lit(0).alias("v")))
     pair = "k bigint, v int"
     table.upsert(spark.createDataFrame([(1, 5), (2000, 5)], pair), spark.createDataFrame([(2,)], "k bigint"))
     table.upsert(spark.createDataFrame([(1, 6), (2, 7)], pair), spark.createDataFrame([(3,)], "k bigint"))
-    assert [spark.read.parquet(str(tmp_path / "t" / d)).count() for d in ("d00000002", "d00000003")] == [3, 3]
+    assert [spark.read.parquet(str(tmp_path / "t" / f"delivery={n}")).count() for n in (2, 3)] == [3, 3]
     want = sorted([(k, 0) for k in range(1000) if k not in (1, 2, 3)] + [(1, 6), (2, 7), (2000, 5)])
     assert sorted(map(tuple, table.read().collect())) == want
-    (tmp_path / "t" / "v00000004").mkdir()  # left behind by a compaction that was stopped
-    assert [p.rsplit("/", 1)[1] for p in table.compact()] == ["v00000004"]
+    (tmp_path / "t" / "delivery=4").mkdir()  # left behind by a compaction that was stopped
+    assert [p.rsplit("/", 1)[1] for p in table.compact()] == ["delivery=4"]
     assert sorted(map(tuple, table.read().collect())) == want
-    assert sorted(p.name for p in (tmp_path / "t").iterdir()) == ["v00000004", "v00000005"]
+    assert sorted(p.name for p in (tmp_path / "t").iterdir()) == ["delivery=4", "delivery=5"]
+
+
+def test_compaction_keeps_deleted_rows_deleted_beside_folders_of_other_runs(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "t", ["k"])
+    spark.createDataFrame([("a", 1, False), ("b", 1, False)], "k string, v int, _deleted boolean").write.parquet(
+        str(tmp_path / "t" / "delivery=1"))  # written by another process
+    table.upsert(spark.createDataFrame([], "k string, v int"), spark.createDataFrame([("a",)], "k string"))
+    assert [p.rsplit("/", 1)[1] for p in table.compact()] == ["delivery=1"]
+    assert list(map(tuple, table.read().collect())) == [("b", 1)]
 
 
 def test_merge_writes_only_rows_that_beat_the_stored_ones(spark, tmp_path):
@@ -267,7 +280,7 @@ def test_merge_writes_only_rows_that_beat_the_stored_ones(spark, tmp_path):
     pair = "k string, v int"
     merge_max(table, spark.createDataFrame([("a", 1), ("a", 4), ("b", 2)], pair), F.col("v"))
     merge_max(table, spark.createDataFrame([("a", 4), ("b", 3), ("c", 1)], pair), F.col("v"))
-    written = spark.read.parquet(str(tmp_path / "t" / "d00000002"))
+    written = spark.read.parquet(str(tmp_path / "t" / "delivery=2"))
     assert sorted(map(tuple, written.select("k", "v").collect())) == [("b", 3), ("c", 1)]
     assert sorted(map(tuple, table.read().collect())) == [("a", 4), ("b", 3), ("c", 1)]
 

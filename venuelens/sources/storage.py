@@ -1,28 +1,20 @@
 """Writers, readers and keyed Parquet tables that grow by their changes.
 
-A keyed table lives in ``<root>/<name>/``. A folder ``v<NNNNNNNN>`` holds the whole
-table; a folder ``d<NNNNNNNN>`` holds only the rows that one later change added,
-replaced or deleted. Readers take the newest whole version and let the changes after
-it replace rows by key, so a small change to a large table writes few rows.
-``compact`` folds the changes into a new whole version.
-
-Spark's job commit leaves ``_SUCCESS`` in each folder, and readers skip folders without
-one. A run stopped half way therefore leaves nothing that is read: restarting it can
-neither lose nor double rows. A table has one writer at a time.
+A keyed table is a Parquet folder partitioned by delivery: ``<root>/<name>/delivery=N``
+holds the rows that delivery N added, replaced or deleted. Per key the row of the
+latest delivery counts, so a small change to a large table writes few rows. A run that
+stops half way leaves some rows of its delivery; running it again appends them once
+more, which changes no winner. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_FOLDER = re.compile(r"^([vd])(\d{8})$")
-_CHANGE, _DELETED = "_change", "_deleted"
+_DELIVERY, _DELETED = "delivery", "_deleted"
 
-# Table folders written by this process: the only ones that compaction may remove.
+# Deliveries written by this process: the only folders that compaction may remove.
 _written: set[str] = set()
 
 
@@ -81,105 +73,72 @@ def write_lines(df: DataFrame, column: str, path: str, order_by: list[str] | Non
 
 
 class KeyedTable:
-    """A Parquet table kept unique on ``key``: a whole version and the changes after it."""
+    """A Parquet table partitioned by delivery, of which readers see one row per ``key``."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, key: list[str]):
         self.spark, self.name, self.key = spark, name, list(key)
         self.path = f"{root.rstrip('/')}/{name}"
 
-    def _folders(self) -> list[tuple[int, str]]:
-        """(number, kind) of every folder of the table, oldest first."""
-        return sorted((int(m.group(2)), m.group(1)) for d in list_dirs(self.spark, self.path)
-                      if (m := _FOLDER.match(d)))
-
-    def _folder_path(self, number: int, kind: str) -> str:
-        return f"{self.path}/{kind}{number:08d}"
-
-    def _current(self) -> tuple[str | None, list[str]]:
-        """Paths of the newest whole version and of the changes after it."""
-        done = [(n, kind) for n, kind in self._folders()
-                if path_exists(self.spark, self._folder_path(n, kind) + "/_SUCCESS")]
-        whole = max((n for n, kind in done if kind == "v"), default=None)
-        if whole is None:
-            return None, []
-        return self._folder_path(whole, "v"), [
-            self._folder_path(n, kind) for n, kind in done if kind == "d" and n > whole]
-
-    def committed_version(self) -> int | None:
-        """The number of the last finished write; none for a table not yet written."""
-        whole, changes = self._current()
-        return int((changes[-1] if changes else whole)[-8:]) if whole else None
+    def _deliveries(self) -> list[int]:
+        return sorted(int(d.partition("=")[2]) for d in list_dirs(self.spark, self.path)
+                      if d.startswith(f"{_DELIVERY}="))
+
+    def _folder(self, delivery: int) -> str:
+        return f"{self.path}/{_DELIVERY}={delivery}"
+
+    def exists(self) -> bool:
+        """Whether a delivery was ever written to its end."""
+        return any(path_exists(self.spark, f"{self._folder(n)}/_SUCCESS") for n in self._deliveries())
+
+    def _latest(self) -> DataFrame:
+        """The last row of every key, deleted ones included."""
+        rows = self.spark.read.parquet(self.path)
+        if len(self._deliveries()) > 1:
+            values = [c for c in rows.columns if c not in (*self.key, _DELIVERY)]
+            rows = (rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), _DELIVERY).alias("_row"))
+                    .select(*self.key, "_row.*").select(*[c for c in rows.columns if c != _DELIVERY]))
+        return rows.drop(_DELIVERY)
 
     def read(self) -> DataFrame | None:
-        whole, changes = self._current()
-        if whole is None:
-            return None
-        table = self.spark.read.parquet(whole)
-        if not changes:
-            return table
-        changed = self.spark.read.schema(self._change_schema(table)).parquet(*changes)
-        if len(changes) > 1:
-            row = F.struct(*[c for c in changed.columns if c not in self.key])
-            changed = (changed.groupBy(*self.key).agg(F.max_by(row, _CHANGE).alias("row"))
-                       .select(*self.key, "row.*"))
-        return (table.join(changed.select(*self.key), self.key, "left_anti").select(*table.columns)
-                .unionByName(changed.where(~F.col(_DELETED)).select(*table.columns)))
-
-    @staticmethod
-    def _change_schema(table: DataFrame) -> T.StructType:
-        return T.StructType([*table.schema.fields, T.StructField(_DELETED, T.BooleanType()),
-                             T.StructField(_CHANGE, T.LongType())])
-
-    def _write(self, df: DataFrame, number: int, kind: str) -> int:
-        path = self._folder_path(number, kind)
-        df.write.mode("errorifexists").parquet(path)
-        _written.add(path)
-        return number
-
-    def _next_number(self) -> int:
-        """One past every folder, so that unfinished leftovers are skipped over."""
-        folders = self._folders()
-        return folders[-1][0] + 1 if folders else 1
-
-    def write_version(self, df: DataFrame) -> int:
-        """Write ``df`` as the whole table."""
-        return self._write(df, self._next_number(), "v")
-
-    def upsert(self, incoming: DataFrame, deleted: DataFrame | None = None) -> int:
+        return self._latest().where(~F.col(_DELETED)).drop(_DELETED) if self.exists() else None
+
+    def _append(self, rows: DataFrame) -> None:
+        folder = self._folder(max(self._deliveries(), default=0) + 1)
+        rows.write.parquet(folder)
+        _written.add(folder)
+
+    def upsert(self, incoming: DataFrame, deleted: DataFrame | None = None) -> None:
         """Replace stored rows whose key arrives in ``incoming``; add new keys.
 
         ``incoming`` holds one row per key, and ``deleted`` the keys to remove, which
         ``incoming`` must not hold. Only these rows are written.
         """
-        whole, _ = self._current()
-        if whole is None:
-            return self.write_version(incoming)
-        schema = self.spark.read.parquet(whole).schema
-        rows = incoming.select(*[F.col(f.name).cast(f.dataType) for f in schema],
-                               F.lit(False).alias(_DELETED))
+        stored = self.read()
+        if stored is not None:
+            incoming = incoming.select(*[F.col(f.name).cast(f.dataType) for f in stored.schema])
+        rows = incoming.withColumn(_DELETED, F.lit(False))
         if deleted is not None:
             rows = rows.unionByName(deleted.select(*self.key, F.lit(True).alias(_DELETED)),
                                     allowMissingColumns=True)
-        number = self._next_number()
-        return self._write(rows.withColumn(_CHANGE, F.lit(number).cast("bigint")), number, "d")
+        self._append(rows)
 
     def compact(self) -> list[str]:
-        """Fold the changes into one whole version and drop the folders it replaces.
+        """Append the last row of every key as one delivery and drop those before it.
 
-        Only folders written by this process are removed. Replaced folders of earlier
-        runs are returned, for whoever looks after the storage to remove. DataFrames read
-        before compaction must not be used after it. A stop part way leaves the old
-        folders in force or unread; compacting again finishes the work.
+        Readers are right at every step, as repeated rows change no winner; a stopped
+        compaction is finished by the next. Only deliveries written by this process are
+        removed. Those of earlier runs are returned, for whoever looks after the storage
+        to remove in any order. DataFrames read before must not be used after.
         """
-        if self._current()[1]:
-            self.write_version(self.read())
-        whole, _ = self._current()
-        replaced = [path for n, kind in self._folders() if (path := self._folder_path(n, kind)) != whole]
-        for path in _written.intersection(replaced):
-            fs, jpath = _fs(self.spark, path)
+        if not self.exists() or len(self._deliveries()) == 1:
+            return []
+        self._append(self._latest())
+        replaced = [self._folder(n) for n in self._deliveries()[:-1]]
+        for folder in _written.intersection(replaced):
+            fs, jpath = _fs(self.spark, folder)
             fs.delete(jpath, True)
-            _written.discard(path)
-        return [path for path in replaced if path_exists(self.spark, path)]
+            _written.discard(folder)
+        return [folder for folder in replaced if path_exists(self.spark, folder)]
 
 
 def merge_max(table: KeyedTable, incoming: DataFrame, order: Column) -> None:
@@ -206,7 +165,7 @@ def replace_groups(table: KeyedTable, group_key: list[str], touched: DataFrame,
     """Replace every stored row of the touched groups by the fresh rows."""
     stored = table.read()
     if stored is None:
-        table.write_version(fresh)
+        table.upsert(fresh)
         return
     fresh = fresh.checkpoint()
     gone = (stored.join(touched, group_key, "left_semi").select(*table.key)
