@@ -28,17 +28,22 @@ from venuelens.sources import feed as feedlib
 from venuelens.sources.storage import merge_max, replace_groups
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A table's Parquet files as a stream, with its declared schema.
 
+    A micro-batch takes all files that wait, unless ``files_per_trigger`` sets fewer. Every
+    batch reads the stored tables, so a backlog taken file by file would read them once per file.
+
     The path is written as a one-name glob (``[r]eviews.parquet``), which the
     file source accepts whether the table is one file or a folder of files.
     """
     path = table_path(data_dir, name)
     head, _, base = path.rpartition("/")
     pattern = f"{head}/[{base[0]}]{base[1:]}"
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(pattern))
+    stream = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(pattern)
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
@@ -170,7 +175,6 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, out: str | None = Non
         ingest_plan.apply_delivery(tables, rejects, feedlib.parse_feed(batch).checkpoint(eager=True))
 
     run_to_end(read_stream(spark, data_dir, "raw_feed"), handle, f"{root}/_checkpoint", "feed_ingest")
-    rows = [(name, tables[name].read().count()) for name in ingest_plan.TABLE_KEYS]
-    stored_rejects = rejects.read()
-    rows.append(("rejects", stored_rejects.count() if stored_rejects is not None else 0))
+    rows = [(name, tables[name].count()) for name in ingest_plan.TABLE_KEYS]
+    rows.append(("rejects", rejects.count()))
     return spark.createDataFrame(rows, "table_name string, rows_stored bigint")
