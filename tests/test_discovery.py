@@ -117,3 +117,15 @@ def test_letters_rule_out_far_names_only(spark):
     pairs = {(r["m"], r["n"]) for r in found.collect()}
     assert {(m, n) for m in mentions for n in names if _edits(m, n) <= 8} <= pairs
     assert 1.5 * len(pairs) < sum(abs(len(m) - len(n)) <= 8 for m in mentions for n in names)
+
+
+def test_nearest_places_are_chosen_before_any_pair_is_sorted(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "_CROWD", 4)  # so that small cubes are dealt out to several lists
+    places = _places()
+    found = nearby.nearest_places(spark.createDataFrame(
+        [(k, *p) for k, p in places.items()], "business_id string, latitude double, longitude double"), 5)
+    expected = {(a, rank, b, d) for a in places for rank, (d, b) in enumerate(
+        sorted((_distance(places[a], places[b]), b) for b in places if b != a)[:5], 1)}
+    assert {tuple(r) for r in found.select("business_id", "rank", "neighbor_id", "distance_m").collect()} == expected
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Sort [" in line and "distance_m" in line]

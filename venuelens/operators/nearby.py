@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000
 #: Levels of the grid; the narrowest cubes are about 24 m wide.
 _LEVELS = 19
+#: Places in a cube above which its spots are dealt out to several lists.
+_CROWD = 2048
 _CELL, _CUBE, _HOME = ["cx", "cy", "cz"], ["level", "x", "y", "z"], ["home_level", "home_x", "home_y", "home_z"]
 
 
@@ -34,10 +36,9 @@ def _with_points(places: DataFrame) -> DataFrame:
                                for cell, p in zip(_CELL, ("px", "py", "pz"))})
 
 
-def distance_m(a: str, b: str) -> Column:
-    """Great-circle metres between the points with these prefixes, rounded."""
-    chord = F.sqrt(sum((F.col(f"{a}{axis}") - F.col(f"{b}{axis}")) ** 2 for axis in "xyz"))
-    return F.round(2 * EARTH_RADIUS_M * F.asin(F.least(chord / 2, F.lit(1.0)))).cast("bigint")
+def _metres(chord_squared: Column) -> Column:
+    """Great-circle metres between points of the unit sphere, rounded."""
+    return F.round(2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(chord_squared) / 2, F.lit(1.0)))).cast("bigint")
 
 
 def nearest_places(places: DataFrame, n: int) -> DataFrame:
@@ -55,30 +56,44 @@ def nearest_places(places: DataFrame, n: int) -> DataFrame:
     cells = spots.groupBy(*_CELL).agg(F.sum(F.size("ids")).alias("places"))
     cubes = cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS)))).withColumns(
         {cube: F.expr(f"shiftright({cell}, {_LEVELS} - level)") for cube, cell in zip(_CUBE[1:], _CELL)})
-    enough = cubes.groupBy(*_CUBE).agg(F.sum("places").alias("places")).where(F.col("places") > n).select(*_CUBE)
+    filled = cubes.groupBy(*_CUBE).agg(F.sum("places").alias("filled"))
+    enough = filled.where(F.col("filled") > n).select(*_CUBE)
     narrowest = cubes.join(enough, _CUBE).groupBy(*_CELL).agg(F.max(F.struct(*_CUBE)).alias("home"))
     # Where all places together are too few, the widest cube holds them all.
     homes = cells.join(narrowest, _CELL, "left").select(
         *_CELL, *[F.coalesce(F.col("home")[cube], F.lit(0)).alias(home) for cube, home in zip(_CUBE, _HOME)]).checkpoint()
 
-    around = homes.select(*_HOME).distinct().withColumn("level", F.col("home_level"))
+    # Few bytes make many pairs here, so homes are dealt out to a number of tasks, not by size.
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    around = homes.select(*_HOME).repartition(tasks, *_HOME).distinct().withColumn("level", F.col("home_level"))
     for cube, home in zip(_CUBE[1:], _HOME[1:]):
         around = around.withColumn(cube, F.explode(F.sequence(
             F.greatest(F.col(home) - 2, F.lit(0)), F.least(F.col(home) + 2, F.expr("shiftleft(1, level) - 1")))))
-    seen = (around.join(cubes.select(*_CUBE, *_CELL), _CUBE).select(*_HOME, *_CELL)
-            .join(spots.select(*_CELL, "ids", *[F.col(p).alias(f"q{p[1]}") for p in ("px", "py", "pz")]), _CELL).drop(*_CELL))
+    # What a home sees is one list, except that each crowded cube has lists of its own.
+    crowded = F.xxhash64("x", "y", "z", F.pmod(F.xxhash64(*_CELL), F.ceil(F.col("filled") / _CROWD)))
+    seen = (around.join(filled, _CUBE).join(cubes.select(*_CUBE, *_CELL), _CUBE)
+            .select(*_HOME, *_CELL, F.when(F.col("filled") > _CROWD, crowded).otherwise(F.lit(0)).alias("part"))
+            .join(spots.select(*_CELL, F.struct("px", "py", "pz", "ids").alias("spot")), _CELL)
+            .repartition(tasks, *_HOME).groupBy(*_HOME, "part").agg(F.collect_list("spot").alias("seen")))
 
     # The home's diagonal, with a metre more for what rounding makes equal.
     reach = F.sqrt(F.lit(3.0)) * F.pow(F.lit(2.0), 1 - F.col("home_level")) + 1.01 / EARTH_RADIUS_M
-    apart = sum((F.col(f"p{axis}") - F.col(f"q{axis}")) ** 2 for axis in "xyz")
-    centre = [*_HOME, "latitude", "longitude"]
-    nearest = (spots.drop("ids").join(homes, _CELL).join(seen, _HOME).where(apart <= reach * reach)
-               .select(*centre, distance_m("p", "q").alias("distance_m"), F.explode("ids").alias("neighbor_id"))
-               .withColumn("at", F.row_number().over(Window.partitionBy(*centre).orderBy("distance_m", "neighbor_id")))
-               .where(F.col("at") <= n + 1).groupBy(*centre)
-               .agg(F.array_sort(F.collect_list(F.struct("distance_m", "neighbor_id"))).alias("nearest")))
+
+    def apart(spot: Column) -> Column:
+        x, y, z = (F.col(p) - spot[p] for p in ("px", "py", "pz"))
+        return x * x + y * y + z * z
+
+    def first(found: Column) -> Column:
+        return F.slice(F.array_sort(F.flatten(found)), 1, n + 1)
+
+    # Each place keeps the first few of a list at once, so pairs are never sorted or sent as rows.
+    close = F.transform(F.filter("seen", lambda spot: apart(spot) <= F.col("reach")), lambda spot: F.transform(
+        spot["ids"], lambda other: F.struct(_metres(apart(spot)).alias("distance_m"), other.alias("neighbor_id"))))
+    nearest = (spots.drop("ids").join(homes.withColumn("reach", reach * reach), _CELL).repartition(tasks, *_HOME).join(seen, _HOME)
+               .select("latitude", "longitude", first(close).alias("first"))
+               .groupBy("latitude", "longitude").agg(first(F.collect_list("first")).alias("nearest")))
 
     others = F.slice(F.filter("nearest", lambda other: other["neighbor_id"] != F.col("business_id")), 1, n)
-    return (places.join(nearest.select("latitude", "longitude", "nearest"), ["latitude", "longitude"])
+    return (places.join(nearest, ["latitude", "longitude"])
             .select("business_id", F.posexplode(others).alias("at", "other"))
             .select("business_id", (F.col("at") + 1).alias("rank"), "other.neighbor_id", "other.distance_m"))
