@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tests.conftest import sorted_rows
-from venuelens.plans import ingest
+from venuelens.plans import ingest, popularity
 from venuelens.sources import SCHEMAS
 from venuelens.streaming import jobs as streaming
 
@@ -45,3 +45,15 @@ def test_feed_stream_takes_waiting_files_at_once(spark, tmp_path, arrive):
     assert batches(tmp_path) == 2
     assert sorted_rows(got.collect()) == [("business", 2), ("checkin", 1), ("rejects", 3), ("review", 1), ("tip", 2)]
     assert {r["text"] for r in ingest.open_tables(spark, out)["tip"].read().collect()} == {"newest", "new"}
+
+
+def test_sentiment_stream_counts_waiting_files_at_once(spark, tmp_path, arrive):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    for k, stars in enumerate([5.0, 1.0, 4.0]):
+        arrive("reviews", (f"r{k}", "a", f"u{k}", stars, "soup", "2015-01-02"), (f"s{k}", "a", "u", stars, "bread", f"2015-01-0{k + 1}"))
+    assert sorted_rows(streaming.stream_review_sentiment(spark, data, out).collect()) == [("a", 3, 1)]
+    assert batches(tmp_path) == 1
+    arrive("reviews", ("t", "a", "u", 1.0, "late", "2014-01-01"), ("v", "b", "u", 2.0, "soup", "2015-01-01"))
+    got = streaming.stream_review_sentiment(spark, data, out)
+    assert sorted_rows(got.collect()) == sorted_rows(popularity.sentiment_counts(spark, data).collect()) == [("a", 3, 1), ("b", 0, 1)]
+    assert batches(tmp_path) == 2
