@@ -57,3 +57,15 @@ def test_sentiment_stream_counts_waiting_files_at_once(spark, tmp_path, arrive):
     got = streaming.stream_review_sentiment(spark, data, out)
     assert sorted_rows(got.collect()) == sorted_rows(popularity.sentiment_counts(spark, data).collect()) == [("a", 3, 1), ("b", 0, 1)]
     assert batches(tmp_path) == 2
+
+
+def test_checkin_stream_totals_waiting_files_at_once(spark, tmp_path, arrive):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    for n in (1, 3, 2):
+        arrive("checkins", ("a", {"1-1": n, "2-1": n}))
+    assert sorted_rows(streaming.stream_checkin_day_totals(spark, data, out).collect()) == [("a", "waterloo", 1, 6)]
+    assert batches(tmp_path) == 1
+    arrive("checkins", ("a", {"1-2": 9}), ("b", {"1-1": 1}))
+    got = streaming.stream_checkin_day_totals(spark, data, out)
+    assert sorted_rows(got.collect()) == sorted_rows(popularity.checkins_by_day(spark, data).collect())
+    assert batches(tmp_path) == 2
