@@ -69,3 +69,15 @@ def test_checkin_stream_totals_waiting_files_at_once(spark, tmp_path, arrive):
     got = streaming.stream_checkin_day_totals(spark, data, out)
     assert sorted_rows(got.collect()) == sorted_rows(popularity.checkins_by_day(spark, data).collect())
     assert batches(tmp_path) == 2
+
+
+def test_monthly_stream_counts_waiting_files_at_once(spark, tmp_path, arrive):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    for k in range(3):
+        arrive("reviews", (f"r{k}", "a", "u", 1.0 + k, "soup", f"2015-01-0{k + 1}"), ("same", "a", "v", 2.0, "soup", "2015-02-01"))
+    assert sorted_rows(streaming.stream_monthly_review_counts(spark, data, out).collect()) == [("2015-01-01", 3, 2.0), ("2015-02-01", 1, 2.0)]
+    assert batches(tmp_path) == 1
+    arrive("reviews", ("late", "b", "w", 4.0, "bread", "2015-02-09"))
+    got = streaming.stream_monthly_review_counts(spark, data, out)
+    assert sorted_rows(got.collect()) == [("2015-01-01", 3, 2.0), ("2015-02-01", 2, 3.0)]
+    assert batches(tmp_path) == 2
