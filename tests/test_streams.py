@@ -47,6 +47,20 @@ def test_feed_stream_takes_waiting_files_at_once(spark, tmp_path, arrive):
     assert {r["text"] for r in ingest.open_tables(spark, out)["tip"].read().collect()} == {"newest", "new"}
 
 
+def test_post_stream_matches_waiting_files_at_once(spark, tmp_path, arrive):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    for k in range(8):  # made-up reviews, enough to train on
+        arrive("reviews", (f"r{k}", "ab"[k % 2], f"u{k}", 1.0 + 4 * (k % 2), "awful stale soup" if k % 2 == 0 else "lovely fresh bread", "2015-01-01"))
+    for k in range(3):
+        arrive("posts", (k, f"u{k}", None, f"lovely bread #Place {'ab'[k % 2]}#"))
+    assert streaming.stream_post_ratings(spark, data, out).count() == 3
+    assert batches(tmp_path) == 1
+    arrive("posts", (3, "u", None, "awful soup #Place b"), (4, "u", None, "no mention"))
+    got = streaming.stream_post_ratings(spark, data, out)
+    assert sorted_rows(got.select("post_id", "business_id").collect()) == [(0, "a"), (1, "b"), (2, "a"), (3, "b")]
+    assert batches(tmp_path) == 2
+
+
 def test_sentiment_stream_counts_waiting_files_at_once(spark, tmp_path, arrive):
     data, out = str(tmp_path / "data"), str(tmp_path / "out")
     for k, stars in enumerate([5.0, 1.0, 4.0]):
