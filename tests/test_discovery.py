@@ -119,6 +119,20 @@ def test_letters_rule_out_far_names_only(spark):
     assert 1.5 * len(pairs) < sum(abs(len(m) - len(n)) <= 8 for m in mentions for n in names)
 
 
+def test_few_far_mentions_are_compared_by_several_tasks(spark, monkeypatch):
+    rng = random.Random(17)
+    texts = ["".join(rng.choice("aeionrt É") for _ in range(rng.randrange(4, 12))) for _ in range(120)]
+    mentions = spark.createDataFrame([(m, len(m)) for m in set(texts[:40])], "m string, ml int")
+    names = spark.createDataFrame([(n, len(n), n) for n in set(texts[40:])], "n string, nl int, business_id string")
+    expected = {(m, n) for m in texts[:40] for n in texts[40:] if _edits(m, n) <= 6}
+    for at_once in (20_000, 15):  # all mentions sent to every task, then met in blocks
+        monkeypatch.setattr(matching, "_MENTIONS_AT_ONCE", at_once, raising=False)
+        found = matching._of_like_letters(mentions, names, 6).where(F.levenshtein("m", "n") <= 6)
+        rows = found.select("m", "n", F.spark_partition_id().alias("task")).collect()
+        assert {(r["m"], r["n"]) for r in rows} == expected
+        assert len({r["task"] for r in rows}) > 1
+
+
 def test_nearest_places_are_chosen_before_any_pair_is_sorted(spark, monkeypatch):
     monkeypatch.setattr(nearby, "_CROWD", 4)  # so that small cubes are dealt out to several lists
     places = _places()

@@ -9,17 +9,19 @@ The nearest-name join never compares every mention with every name:
    neighbourhoods: a string and all strings with one character deleted. Two
    strings at distance <= 1 always share such a variant, so an equi-join on
    variants finds every candidate, and ``levenshtein`` verifies it.
-4. For distances up to 2 and then 4, each name is cut into one piece more than
-   there are edits, so one piece stays whole and stands at most that many
-   characters from its place. An equi-join on pieces finds every candidate.
-5. The mentions still open resemble no name. They are compared within growing distances
-   ``k = 8, 16, ...``, each with the names whose letters allow that distance: an edit
-   changes how often one letter occurs by one, and another's by one the other way. Few
-   counts of letters occur among all names, so they are compared before any name is.
+4. For distances of 2, 3 and 4, each name is cut into one piece more than there are
+   edits, so one piece stays whole, and stands as far from its place as the edits before
+   it allow. An equi-join on pieces finds every candidate.
+5. The mentions still open resemble no name. They are compared within distances of 5, 6, 7
+   and 8, then half as much again each time, with the names whose letters allow that
+   distance: an edit changes how often one letter occurs by one, and another's by one the
+   other way. Most pairs are ruled out by a few sums of numbers.
 
 ``levenshtein`` with threshold ``k`` verifies each candidate and stops early on the
 others. A mention is settled in the first round where anything is within ``k``; the
-round then holds every name that could beat it, so the result equals brute force.
+round then holds every name that could beat it, so the result equals brute force. As ``k``
+grows by small steps, few names are candidates in the round that settles a mention. Each
+round deals its mentions or names out anew, as few bytes can mean much comparing.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ from venuelens.session import ensure_context_checkpoint_dir
 _MOST_PIECED = 4
 #: Letters counted together, chosen to occur about equally often; all others are one more group.
 _LETTER_GROUPS = ["e", "a", "i", "o", "n", "r", "t", "s", "lc", "uh", "dm"]
+#: Mentions that resemble no name and are sent to every task together; more of them meet the names in blocks.
+_MENTIONS_AT_ONCE = 20_000
+#: Up to this distance the next round allows one edit more, beyond it half as many again.
+_SMALL_STEPS = 8
 
 
 def parse_posts(posts: DataFrame) -> DataFrame:
@@ -62,37 +68,52 @@ def _pieces(length: Column, k: int) -> Column:
         i.alias("piece"), edge(i).alias("start"), (edge(i + 1) - edge(i)).alias("size")))
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _sharing_a_piece(band: DataFrame, names: DataFrame, k: int) -> DataFrame:
-    """Pairs of a mention and a name that have a piece of the name in common, near its place."""
+    """Pairs of a mention and a name within ``k`` edits, found by a piece of the name near its place.
+
+    Some piece is whole with one edit in each piece before it on average, which leaves
+    ``k - piece`` edits for what follows. Both bound how far the piece has moved. A pair
+    comes once for every piece in common.
+    """
     pieces = names.select("n", "business_id", "nl", F.inline(_pieces(F.col("nl"), k))).select(
         "n", "business_id", "nl", "piece", F.substr("n", F.col("start") + 1, F.col("size")).alias("part"))
+    longer, after = F.col("ml") - F.col("nl"), k - F.col("piece")
     probes = (band.select("m", "ml", "nl", F.inline(_pieces(F.col("nl"), k)))
-              .withColumn("at", F.explode(F.sequence(F.col("start") - k, F.col("start") + k)))
-              .where((F.col("at") >= 0) & (F.col("at") + F.col("size") <= F.col("ml")))
+              .withColumn("first", F.greatest(F.lit(0), F.col("start") + F.greatest(-F.col("piece"), longer - after)))
+              .withColumn("last", F.least(F.col("ml") - F.col("size"), F.col("start") + F.least(F.col("piece"), longer + after)))
+              .where(F.col("first") <= F.col("last"))
+              .withColumn("at", F.explode(F.sequence("first", "last")))
               .select("m", "nl", "piece", F.substr("m", F.col("at") + 1, F.col("size")).alias("part")))
-    return probes.distinct().join(pieces, ["nl", "piece", "part"]).select("m", "n", "business_id").distinct()
+    return probes.join(pieces, ["nl", "piece", "part"]).select(
+        "m", "n", "business_id", F.levenshtein("m", "n", k).alias("distance")).where(F.col("distance") >= 0)
 
 
-def _letters(text: Column) -> Column:
-    """How many characters of each group of letters the text has."""
-    counts = [F.char_length(text) - F.char_length(F.translate(text, group, "")) for group in _LETTER_GROUPS]
-    return F.array(*counts, F.char_length(F.translate(text, "".join(_LETTER_GROUPS), "")))
+def _letters(text: str, name: str) -> list[Column]:
+    """How many characters of each group of letters the text has, the last group being all others."""
+    def without(letters: str) -> Column:
+        return F.char_length(F.translate(F.col(text), letters, ""))
 
+    counts = [F.char_length(text) - without(group) for group in _LETTER_GROUPS] + [without("".join(_LETTER_GROUPS))]
+    return [count.cast("int").alias(f"{name}_{k}") for k, count in enumerate(counts)]
 
-def _of_like_letters(open_: DataFrame, names: DataFrame, k: int) -> DataFrame:
-    """Pairs of a mention and a name that their letters allow to be ``k`` edits apart or fewer."""
-    def apart(sign: int) -> Column:
-        return F.aggregate(F.zip_with("own", "letters", lambda a, b: F.greatest(sign * (a - b), F.lit(0))), F.lit(0), lambda a, b: a + b)
-
-    def counted(df: DataFrame, text: str, name: str) -> DataFrame:
-        return df.withColumn(name, _letters(F.col(text)))
 
-    names = counted(names, "n", "letters")
-    lengths = open_.select("ml").distinct().select("ml", F.explode(F.sequence(F.greatest(F.col("ml") - k, F.lit(0)), F.col("ml") + k)).alias("nl"))
-    alike = (counted(open_, "m", "own").select("own", "ml").distinct().join(lengths, "ml")
-             .join(names.select("nl", "letters").distinct(), "nl").where(F.greatest(apart(1), apart(-1)) <= k).select("own", "letters"))
-    return (counted(open_, "m", "own").select("m", "own").join(alike, "own")
-            .join(names.select("letters", "n", "business_id"), "letters").select("m", "n", "business_id"))
+def _of_like_letters(open_: DataFrame, names: DataFrame, k: int) -> DataFrame:
+    """Pairs of a mention and a name within ``k`` edits, compared only where their letters allow it."""
+    blocks = 1 + open_.count() // _MENTIONS_AT_ONCE
+    own = open_.select("m", "ml", *_letters("m", "own")).repartition(blocks)
+    names = names.select("n", "nl", "business_id", *_letters("n", "name")).repartition(_partitions(names))
+    more = sum((F.greatest(F.col(f"own_{g}") - F.col(f"name_{g}"), F.lit(0)) for g in range(len(_LETTER_GROUPS) + 1)), F.lit(0))
+    longer = F.col("ml") - F.col("nl")
+    # What the name has more of is what the mention has more of, less the difference in length.
+    alike = (F.abs(longer) <= k) & (more <= F.least(F.lit(k), longer + k))
+    # One condition, as separate ones may be checked in any order.
+    near = F.when(alike, F.levenshtein("m", "n", k)) >= 0
+    return (F.broadcast(own) if blocks == 1 else own).join(names, near).select(
+        "m", "n", "business_id", F.levenshtein("m", "n", k).alias("distance"))
 
 
 def _best(pairs: DataFrame) -> DataFrame:
@@ -117,7 +138,7 @@ def nearest_names(mentions: DataFrame, names: DataFrame, fold_case: bool = False
     n_keys = (names.where(F.col("name").isNotNull())
               .groupBy(norm(F.col("name")).alias("n"))
               .agg(F.min("business_id").alias("business_id"))
-              .withColumn("nl", F.char_length("n")))
+              .withColumn("nl", F.char_length("n"))).checkpoint(eager=True)
 
     # Rounds 0 and 1: exact, then one-deletion neighbourhoods.
     exact = todo.join(n_keys, todo.m == n_keys.n).select(
@@ -138,18 +159,15 @@ def nearest_names(mentions: DataFrame, names: DataFrame, fold_case: bool = False
     k = 2
     while open_.take(1):
         limit = k if max_distance is None else min(k, max_distance)
-        band = open_.select("m", "ml", F.explode(F.sequence(
+        band = open_.repartition(_partitions(open_)).select("m", "ml", F.explode(F.sequence(
             F.greatest(F.col("ml") - limit, F.lit(0)), F.col("ml") + limit)).alias("nl"))
         near = _sharing_a_piece(band, n_keys, limit) if limit <= _MOST_PIECED else _of_like_letters(open_, n_keys, limit)
-        pairs = (near
-                 .withColumn("distance", F.levenshtein("m", "n", limit))
-                 .where(F.col("distance") >= 0).select("m", "distance", "business_id"))
-        found = _best(pairs).checkpoint(eager=True)
+        found = _best(near).checkpoint(eager=True)
         results.append(found)
         open_ = open_.join(found.select("m"), "m", "left_anti").checkpoint(eager=True)
         if (max_distance is not None and limit >= max_distance) or limit >= bound:
             break
-        k *= 2
+        k += 1 if k < _SMALL_STEPS else k // 2
 
     best = results[0]
     for part in results[1:]:
