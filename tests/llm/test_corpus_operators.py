@@ -287,6 +287,20 @@ def test_a_word_is_likelier_after_words_it_has_followed(spark):
     assert score[60] - score[61] == pytest.approx(np.log10(seen / unseen), abs=1e-5)
 
 
+def test_words_travel_as_small_numbers():
+    """Long codes of rare words go once for each word, and frequent words without their class."""
+    frequent = [b"w%d" % k for k in range(5000)]
+    codes = language_model.WordCodes(frequent)
+    ranked = np.array([0, *map(codes.__getitem__, frequent)])
+    drawn = np.random.default_rng(1).zipf(1.2, 200_000) % 8000
+    code = np.array([codes[b"w%d" % k] if k else 0 for k in drawn])
+    packed = language_model.packed_codes(code, ranked)
+    assert (language_model.unpacked_codes(*packed, ranked) == code).all()
+    assert sum(map(len, packed)) < 0.7 * len(language_model._packed(code))
+    nothing = np.zeros(1, np.int64)
+    assert (language_model.unpacked_codes(*language_model.packed_codes(nothing, ranked), ranked) == nothing).all()
+
+
 @pytest.mark.parametrize("page, text", [
     (f"<article><p>{'lead ' * 25}</p><div class=advert>{'buy ' * 300}</div><p>The end.</p></article>", f"{'lead ' * 25}".strip() + "\nThe end."),
     ("<body><p class='share'>Share this<p>Real text<ul><li class=share>Tell<li>An item</ul>", "Real text\nAn item"),

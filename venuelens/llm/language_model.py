@@ -226,6 +226,23 @@ def _unpacked(raw: bytes, kind=np.int64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(8, n).T).view(kind).ravel()
 
 
+def packed_codes(code: np.ndarray, ranked: np.ndarray) -> tuple[bytes, bytes]:
+    """(words, rare): codes as small numbers, and the distinct codes of rare words.
+
+    A frequent word's number is its rank, as ``ranked`` holds its code there. Rare words
+    are numbered after those, so that each of their long codes is sent once.
+    """
+    rare = code < 0
+    kinds, place = np.unique(code[rare], return_inverse=True)
+    number = code >> 6
+    number[rare] = len(ranked) + place
+    return _packed(number), _packed(np.diff(kinds, prepend=np.int64(0)))
+
+
+def unpacked_codes(words: bytes, rare: bytes, ranked: np.ndarray) -> np.ndarray:
+    return np.concatenate([ranked, np.cumsum(_unpacked(rare))])[_unpacked(words)]
+
+
 def _add_up(table: pa.Table) -> pa.Table:
     """Replace each block's own counts of a range of names by those of all blocks, and add the totals of their contexts."""
     asks = [k for k, names in enumerate(table.column("names")) if names.is_valid]
@@ -264,8 +281,7 @@ def _count(texts: DataFrame) -> DataFrame:
     def partial(found: Counter, ends: int):
         words = [*found, None]
         return pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary()), pa.array([*map(word_class, found), _END], pa.int32()),
-             pa.array([*found.values(), ends], pa.int64())], ["word", "class", "n"])
+            [pa.array(words, pa.binary()), pa.array([*found.values(), ends], pa.int64())], ["word", "n"])
 
     def count(batches):
         found, ends = Counter(), 0
@@ -279,7 +295,10 @@ def _count(texts: DataFrame) -> DataFrame:
         if ends:
             yield partial(found, ends)
 
-    return texts.mapInArrow(count, "word binary, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    # The class follows from the word, so it is not shuffled with it.
+    ending = F.crc32(F.substring("word", -2, 2)) % (CLASSES - 2) + 2
+    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).select(
+        "word", F.coalesce(ending, F.lit(_END)).cast("int").alias("class"), "n")
 
 
 def _frequent(counts: DataFrame) -> list:
@@ -367,6 +386,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     common = _frequent(counts)
     frequent = context.broadcast([bytes(r.word) for r in common])
     known = context.broadcast(np.array([0.5, *(r.n + 0.5 for r in common)]))
+    ranked = context.broadcast(np.array([0, *(r["class"] | k << 6 for k, r in enumerate(common, 1))], np.int64))
     weights = context.broadcast(_train(training, frequent))
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     bits = max(4, (size // _RANGE_BYTES).bit_length())
@@ -379,6 +399,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         code = np.concatenate(code)
         names, found = np.unique(counted_names(code)[2], return_counts=True)
         cuts = np.searchsorted(names, limits)
+        words, rare = packed_codes(code, ranked.value)
         none = [None] * (len(cuts) + 1)
         return pa.RecordBatch.from_arrays(
             [pa.array([number] * (len(none) + 1), pa.int64()), pa.array([*range(len(none)), (number + (number >> 33)) % len(none)], pa.int32()),
@@ -387,8 +408,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
              pa.array([*none, None], pa.binary()),
              pa.array([*none, held], pa.bool_()), pa.array([*none, list(chain.from_iterable(ids))], pa.list_(id_type)),
              pa.array([*none, np.concatenate(sizes).tobytes()], pa.binary()), pa.array([*none, np.concatenate(fit).tobytes()], pa.binary()),
-             pa.array([*none, _packed(code)], pa.binary())],
-            ["block", "range", "names", "counts", "totals", "held_out", "ids", "sizes", "fit", "code"])
+             pa.array([*none, words], pa.binary()), pa.array([*none, rare], pa.binary())],
+            ["block", "range", "names", "counts", "totals", "held_out", "ids", "sizes", "fit", "words", "rare"])
 
     def read(batches):
         codes, number = WordCodes(frequent.value), TaskContext.get().partitionId() << 33
@@ -416,9 +437,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def score(table: pa.Table) -> pa.Table:
         table = table.sort_by("range")
-        texts = next(k for k, code in enumerate(table.column("code")) if code.is_valid)
-        ids, held, sizes, fit, code = (table.column(c)[texts] for c in ("ids", "held_out", "sizes", "fit", "code"))
-        sizes, fit, code = np.frombuffer(sizes.as_py(), np.int64), np.frombuffer(fit.as_py()), _unpacked(code.as_py())
+        texts = next(k for k, words in enumerate(table.column("words")) if words.is_valid)
+        ids, held, sizes, fit, words, rare = (table.column(c)[texts] for c in ("ids", "held_out", "sizes", "fit", "words", "rare"))
+        sizes, fit = np.frombuffer(sizes.as_py(), np.int64), np.frombuffer(fit.as_py())
+        code = unpacked_codes(words.as_py(), rare.as_py(), ranked.value)
         fresh, rare, names = counted_names(code)
         names, place = _places(names)
         found, total = (np.concatenate([_unpacked(c.as_py()) for c in table.column(sums) if c.is_valid]) for sums in ("counts", "totals"))
@@ -440,6 +462,6 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             "score": fit + np.add.reduceat(value, start)})
 
     blocks = rows.mapInArrow(read, schema := f"block long, range int, names binary, counts binary, totals binary, held_out boolean, ids array<{kind}>, "
-                                             "sizes binary, fit binary, code binary")
+                                             "sizes binary, fit binary, words binary, rare binary")
     return blocks.groupBy("range").applyInArrow(_add_up, schema).groupBy("block").applyInArrow(
         score, f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
