@@ -339,6 +339,31 @@ def test_top_n_settles_ties_at_the_cut_by_item(spark, block):
     assert factorization.top_n(model, 3, None, block).count() == 6
 
 
+def _random_model(spark, users=40, items=90):
+    rng = np.random.default_rng(3)
+    sides = [spark.createDataFrame([(k, rng.normal(size=3).astype("float32").tolist()) for k in range(n)], "id int, features array<float>")
+             for n in (users, items)]
+    return SimpleNamespace(userFactors=sides[0], itemFactors=sides[1])
+
+
+def test_top_n_deals_users_out_and_lists_travel_whole(spark):
+    """Few bytes of factors make long lists, so users are not left to one task, nor lists sorted row by row."""
+    best = factorization.top_n(_random_model(spark), 5, None, 16)
+    assert len(best.collect()) == 200
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "row_number" not in plan
+
+
+def test_top_n_of_items_asked_for_keeps_their_ranks(spark, monkeypatch):
+    model = _random_model(spark)
+    pairs = spark.range(40).crossJoin(spark.range(0, 90, 7).toDF("item")).select(F.col("id").cast("int").alias("user"), F.col("item").cast("int"))
+    whole = {tuple(r) for r in factorization.top_n(model, 30, None, 16).collect()}
+    expected = {r for r in whole if r[2] % 7 == 0}
+    assert expected and {tuple(r) for r in factorization.top_n(model, 30, None, 16, pairs.union(pairs)).collect()} == expected
+    monkeypatch.setattr(factorization, "_BLOCKS_AT_ONCE", 2)  # lists from several tasks are brought together
+    assert {tuple(r) for r in factorization.top_n(model, 30, None, 16).collect()} == whole
+
+
 def test_top_n_equals_scoring_every_item(spark):
     rng = np.random.default_rng(5)
     model = SimpleNamespace(**{side: spark.createDataFrame(

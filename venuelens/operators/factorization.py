@@ -20,6 +20,10 @@ from venuelens.operators.popularity import rank_within
 
 RANK, MAX_ITER, REG, SEED = 8, 10, 0.1, 42
 SPLITS = ["train", "validation", "test"]
+#: Users scored together, few enough for their scores to stay in a processor's cache.
+_USERS_AT_ONCE = 16
+#: Blocks of items that a block of users meets in one task; each further task sends lists of its own.
+_BLOCKS_AT_ONCE = 256
 
 
 def encode_ratings(rest_reviews: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
@@ -92,24 +96,35 @@ class TopLists:
         """Enter what belongs in the lists. Users whose list no item can enter are passed over."""
         longest = np.linalg.norm(factors, axis=1).max()
         open_ = np.flatnonzero(self.last <= self.lengths * longest * 1.0001 + 1e-6)  # with room for rounding
-        score = np.zeros((len(open_), len(items)), np.float32)
-        for weight, factor in zip(self.factors[open_].T, factors.T):
-            score += np.outer(weight, factor)
-        for user, row in zip(open_, score):
-            better = row >= self.last[user]
-            if self.barred is not None and better.any():
-                better &= ~np.isin(items, self.barred[user])
-            if better.any():
-                found, points = np.append(self.items[user], items[better]), np.append(self.scores[user], row[better])
-                top = np.lexsort((found, -points))[:self.n]
-                self.items[user], self.scores[user] = found[top], points[top]
-                if len(top) == self.n:
-                    self.last[user] = self.scores[user][-1]
+        by_factor = np.ascontiguousarray(factors.T)
+        for at in range(0, len(open_), _USERS_AT_ONCE):
+            users = open_[at:at + _USERS_AT_ONCE]
+            score, product = np.zeros((2, len(users), len(items)), np.float32)
+            for weight, factor in zip(self.factors[users].T, by_factor):
+                score += np.multiply.outer(weight, factor, out=product)
+            for user, row in zip(users, score):
+                better = row >= self.last[user]
+                if self.barred is not None and better.any():
+                    better &= ~np.isin(items, self.barred[user])
+                if better.any():
+                    self._enter(user, items[better], row[better])
+
+    def _enter(self, user: int, items: np.ndarray, scores: np.ndarray) -> None:
+        """Add items to a user's list, in no order, and drop what is beyond the ``n`` best."""
+        found, points = np.append(self.items[user], items), np.append(self.scores[user], scores)
+        if len(found) >= self.n:
+            least = np.partition(points, len(found) - self.n)[len(found) - self.n]
+            keep, ties = points > least, np.flatnonzero(points == least)
+            keep[ties[np.argsort(found[ties])[:self.n - keep.sum()]]] = True
+            found, points, self.last[user] = found[keep], points[keep], least
+        self.items[user], self.scores[user] = found, points
 
     def rows(self) -> pa.RecordBatch:
+        """The lists one after another, each from its best item on."""
+        order = [np.lexsort((items, -scores)) for items, scores in zip(self.items, self.scores)]
         users = np.repeat(self.ids, [len(items) for items in self.items])
-        return pa.RecordBatch.from_arrays([pa.array(users), pa.array(np.concatenate(self.items)), pa.array(np.concatenate(self.scores))],
-                                          ["user", "item", "score"])
+        items, scores = (np.concatenate([of[o] for of, o in zip(lists, order)]) for lists in (self.items, self.scores))
+        return pa.RecordBatch.from_arrays([pa.array(users), pa.array(items), pa.array(scores)], ["user", "item", "score"])
 
 
 def _unpacked(column: pa.ListArray, row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,39 +133,74 @@ def _unpacked(column: pa.ListArray, row: int) -> tuple[np.ndarray, np.ndarray]:
     return members.field("id").to_numpy(), members.field("features").flatten().to_numpy().reshape(len(members), -1)
 
 
-def top_n(model: ALSModel, n: int, users: DataFrame | None = None, block: int = 4096) -> DataFrame:
+def _ranked(lists: pa.Table, n: int) -> pa.Table:
+    """user, rank, item, score of a block of users, from the lists that tasks have made for them."""
+    user, item, score = (np.frombuffer(b"".join(lists.column(c).to_pylist()), kind)
+                         for c, kind in (("user", np.int32), ("item", np.int32), ("score", np.float32)))
+    if len(lists) > 1:
+        order = np.lexsort((item, -score, user))
+        user, item, score = user[order], item[order], score[order]
+    first = np.flatnonzero(np.diff(user, prepend=-1))
+    rank = np.arange(1, len(user) + 1) - np.repeat(first, np.diff(first, append=len(user)))
+    return pa.table({"user": user, "rank": rank.astype(np.int32), "item": item, "score": score}).filter(pa.array(rank <= n))
+
+
+def top_n(model: ALSModel, n: int, users: DataFrame | None = None, block: int = 4096, asked: DataFrame | None = None) -> DataFrame:
     """user, rank, item, score: each user's n best items, ties to the smaller item.
 
+    ``asked`` has (user, item) and leaves only those rows of the lists, with their ranks.
+
     Blocks of users meet blocks of items, those with the longest factors first. A score is at
     most the product of both factors' lengths, so a user's list is soon closed to the rest.
-    A task passes on at most n items per user, however many blocks of items it has seen.
+    The lists of a block of users travel in one row, not item by item, and are ranked where
+    they arrive.
     """
     wanted = model.userFactors if users is None else model.userFactors.join(
         users.select(F.col("user").alias("id")).distinct(), "id", "left_semi")
     length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
     ordered = global_row_number(model.itemFactors.withColumn("length", length), [F.desc("length"), F.asc("id")], "at")
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def users_block(user: str) -> Column:
+        return F.floor(F.col(user) / max(1, block // 8)).alias("users_block")
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(f"{name}_block").agg(F.collect_list(F.struct("id", "features")).alias(name))
 
-    def blocks(side: DataFrame, number: Column, name: str) -> DataFrame:
-        return side.groupBy(number.alias(f"{name}_block")).agg(F.collect_list(F.struct("id", "features")).alias(name))
+    def packed(number: int, lists: TopLists) -> pa.RecordBatch:
+        columns = [pa.array([column.to_numpy().tobytes()], pa.binary()) for column in lists.rows().columns]
+        return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *columns], ["users_block", "user", "item", "score"])
 
     def best(batches):
         current, lists = None, None
         for batch in batches:
-            for row, users_block in enumerate(batch.column("users_block").to_pylist()):
-                if lists is None or users_block != current:
+            for row, number in enumerate(batch.column("users_block").to_pylist()):
+                if lists is None or number != current:
                     if lists is not None:
-                        yield lists.rows()
-                    current, lists = users_block, TopLists(*_unpacked(batch.column("users"), row), n)
+                        yield packed(current, lists)
+                    current, lists = number, TopLists(*_unpacked(batch.column("users"), row), n)
                 lists.offer(*_unpacked(batch.column("items"), row))
         if lists is not None:
-            yield lists.rows()
-
-    items = blocks(ordered, F.floor((F.col("at") - 1) / block), "items").orderBy("items_block")
-    scored = blocks(wanted, F.floor(F.col("id") / max(1, block // 8)), "users").crossJoin(items).mapInArrow(
-        best, "user int, item int, score float")
-    order = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
-    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-            .select("user", "rank", "item", "score"))
+            yield packed(current, lists)
+
+    def those_asked(lists: pa.Table, pairs: pa.Table) -> pa.Table:
+        def keys(table: pa.Table) -> np.ndarray:
+            return table.column("user").to_numpy().astype(np.int64) << 32 | table.column("item").to_numpy()
+
+        ranked = _ranked(lists, n)
+        return ranked.filter(pa.array(np.isin(keys(ranked), keys(pairs))))
+
+    items = blocks(ordered.withColumn("items_block", F.floor((F.col("at") - 1) / block)), "items")
+    items = items.repartitionByRange(1 + model.itemFactors.count() // (block * _BLOCKS_AT_ONCE), "items_block").sortWithinPartitions("items_block")
+    members = wanted.select(users_block("id"), "id", "features").repartition(tasks, "users_block")
+    # Without the hint a small table of users is sent to the few tasks that hold items.
+    lists = blocks(members, "users").crossJoin(items.hint("shuffle_replicate_nl")).mapInArrow(
+        best, "users_block long, user binary, item binary, score binary").groupBy("users_block")
+    schema = "user int, rank int, item int, score float"
+    if asked is None:
+        return lists.applyInArrow(lambda table: _ranked(table, n), schema)
+    pairs = asked.select(users_block("user"), F.col("user").cast("int"), F.col("item").cast("int")).groupBy("users_block")
+    return lists.cogroup(pairs).applyInArrow(those_asked, schema)
 
 
 def top_n_within(model: ALSModel, wanted: DataFrame, offered: DataFrame, rated: DataFrame, group: list[str], n: int,
