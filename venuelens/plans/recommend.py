@@ -227,7 +227,7 @@ class Recommender:
         likes = (self.part("test").where(F.col("rating") >= 3).select("user", "item")
                  .join(train.select("user").distinct(), "user", "left_semi")
                  .join(train.select("item").distinct(), "item", "left_semi"))
-        lists = fz.top_n(self.model, max(sizes), likes.select("user")).select("user", "item", "rank")
+        lists = fz.top_n(self.model, max(sizes), likes.select("user"), asked=likes).select("user", "item", "rank")
         popular = global_row_number(train.groupBy("item").count(), [F.desc("count"), F.asc("item")], "popular")
         found = likes.join(lists, ["user", "item"], "left").join(popular.select("item", "popular"), "item")
 
