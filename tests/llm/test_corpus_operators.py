@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -192,6 +193,28 @@ def test_contamination_equals_comparing_every_window(spark, docs, rows, empty):
     assert decontamination.contamination(empty, benchmark).count() == 0
 
 
+def test_words_of_a_document_are_found_about_as_fast_as_spaces(spark):
+    line = F.concat(F.lit("considerable differences "), F.col("id").cast("string"), F.lit(" "))
+    texts = spark.range(0, 800, 1, 4).select(F.repeat(line, 1000).alias("text"))
+
+    def seconds(words):
+        taken = []
+        for _ in range(4):
+            start = time.perf_counter()
+            assert texts.agg(F.sum(F.size(F.array_remove(words, "")))).first()[0] == 800 * 3000
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(decontamination._words(F.col("text"))) < 4 * seconds(F.split("text", " "))
+
+
+def test_every_ascii_sign_separates_words(spark):
+    texts = spark.range(128).select(F.concat(F.lit("Aé"), F.char("id"), F.lit("b")).alias("text"), "id")
+    benchmark = spark.createDataFrame([(1, "none of these")], "item_id long, text string")
+    found = decontamination.contamination(texts, benchmark, id_col="id").collect()
+    assert {r.id for r in found if r.n_words == 1} == {c for c in range(128) if chr(c).isalnum()}
+
+
 def test_repeated_windows_are_removed_exactly(docs, rows, empty):
     split = [(r[1] or "").encode().split() for r in rows]
     seen = Counter(tuple(w[k:k + 35]) for w in split for k in range(len(w) - 34))

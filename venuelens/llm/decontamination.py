@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from venuelens.llm.words import ascii_lower
 
-#: Digits, lower-case letters and every character beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Digits, letters and every character beyond ASCII. What separates words is listed
+#: one by one: single characters are looked up in a table, but ranges are tried in
+#: turn for every character of a text, which takes several times as long.
+_WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def _words(text: Column) -> Column:
@@ -96,10 +98,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, percent
     Null texts have no words. Repeated rows are judged alike. An item without an
     id counts for hits and is not listed. Without items nothing is contaminated.
     """
-    texts = _keyed(docs, id_col, text_col)
-    texts = texts.select("id", "digest", _words(F.col("text")).alias("words"))
+    keyed = _keyed(docs, id_col, text_col)
+    texts = keyed.select("id", "digest", _words(F.col("text")).alias("words"))
     hits = _hits(texts, benchmark, item_id, item_text, size, block).withColumnRenamed("id", "hit_id")
-    sized = texts.select("id", "digest", F.size("words").cast("long").alias("n_words"))
+    sized = keyed.select("id", "digest", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return (sized.join(hits, F.col("id").eqNullSafe(F.col("hit_id")) & (sized["digest"] == hits["digest"]), "left")
             .select(F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"),
@@ -116,6 +118,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 13, per
     hits = _hits(texts, benchmark, item_id, item_text, size, block).select(
         F.col("id").alias("hit_id"), F.col("digest").alias("hit_digest"), "n_hit")
     rows = _keyed(docs, id_col, text_col, F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    much = 100 * F.col("n_hit") >= percent * F.size(_words(F.col("text")))
+    much = 100 * F.col("n_hit") >= percent * F.regexp_count("text", F.lit(_WORD))
     same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("digest") == F.col("hit_digest"))
     return rows.join(hits, same & much, "left_anti").select("row.*")
